@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.operators import activity, companions, groups, quality, runs
+from flightdeck.plans import pipeline, reports
 from flightdeck.plans import tables as stored
 from flightdeck.session import scratch_path
 from flightdeck.sources.tables import (
@@ -220,4 +221,57 @@ def all_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.leg_union(t["legs"], arrivals)
 
 
+# Saved reports --------------------------------------------------------------
+
+
+def report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the frequent-flyer report as text and return it read back by header name."""
+    spec = pipeline.standard_reports()[1]
+    legs, passengers = _both(spark, tables_dir)
+    path = scratch_path(spark, "report_roundtrip")
+    reports.write_report(spec.build(legs, passengers), path, spec.headers, spec.order_by)
+    return reports.read_report(spark, path, spec.schema, spec.headers)
+
+
+class _Once:
+    """A report builder that may run once; a second call means the reuse failed."""
+
+    def __init__(self, build):
+        self._build = build
+        self.calls = 0
+
+    def __call__(self):
+        self.calls += 1
+        if self.calls > 1:
+            raise RuntimeError("saved report was not reused")
+        return self._build()
+
+
+def report_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request the monthly report twice into one folder; the second request reads the saved rows."""
+    spec = pipeline.standard_reports()[0]
+    legs = _legs(spark, tables_dir)
+    path = scratch_path(spark, "report_reuse")
+    build = _Once(lambda: spec.build(legs, None))
+    for _ in range(2):
+        served = reports.materialize(
+            spark, path, build, spec.params, spec.schema, spec.headers, spec.order_by
+        )
+    return served
+
+
+def flight_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the five standard reports into a fresh folder; one row per report with its row count."""
+    legs, passengers = _both(spark, tables_dir)
+    return pipeline.run_reports(legs, passengers, scratch_path(spark, "flight_reports"))
+
+
+def flight_reports_with_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reports, then refresh them all once the late deliveries are added to the legs."""
+    legs, passengers = _both(spark, tables_dir)
+    out_dir = scratch_path(spark, "flight_reports")
+    pipeline.run_reports(legs, passengers, out_dir)
+    return pipeline.run_reports(all_legs(spark, tables_dir), passengers, out_dir, refresh=True)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name != "F"]
