@@ -1,7 +1,9 @@
 """Rules that turn raw export text into typed values.
 
 All rules are plain Spark column expressions, so they run inside whole-stage
-code generation and never leave the JVM.
+code generation and never leave the JVM. Each rule is one anchored pattern
+test followed by Spark's own cast, which keeps the per-row cost close to that
+of reading the text.
 
 * Ids: surrounding white space is removed; what is left must be an optional
   sign followed by ASCII digits whose value fits a 32-bit signed integer.
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _EDGE_SPACE = r"^\s+|\s+$"
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_BLANK = r"^\s*$"
+_INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _DATE_PART = r"[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?"
 _TIME_OF_DAY = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
-_DATE_TEXT = rf"^({_DATE_PART})(?:[ T]{_TIME_OF_DAY})?$"
+_DATE_TEXT = rf"^\s*{_DATE_PART}(?:[ T]{_TIME_OF_DAY})?\s*$"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -43,7 +46,7 @@ def strip_space(c: Column | str) -> Column:
 def is_missing_text(c: Column | str) -> Column:
     """True when the raw text is null or empty after trimming white space."""
     c = _column(c)
-    return c.isNull() | (strip_space(c) == "")
+    return c.isNull() | c.rlike(_BLANK)
 
 
 def to_int_id(c: Column | str, source_type: T.DataType | None = None) -> Column:
@@ -54,8 +57,9 @@ def to_int_id(c: Column | str, source_type: T.DataType | None = None) -> Column:
     """
     c = _column(c)
     if source_type is None or isinstance(source_type, T.StringType):
-        text = strip_space(c)
-        return F.when(text.rlike(_INT_TEXT), text.try_cast(T.IntegerType()))
+        # The pattern admits only white space around the digits, which the
+        # cast itself trims; the cast then rejects values beyond 32 bits.
+        return F.when(c.rlike(_INT_TEXT), c.try_cast(T.IntegerType()))
     if isinstance(source_type, T.IntegralType):
         wide = c.cast(T.LongType())
         return F.when(wide.between(INT_MIN, INT_MAX), wide.cast(T.IntegerType()))
@@ -69,11 +73,10 @@ def to_flight_date(c: Column | str, source_type: T.DataType | None = None) -> Co
         return c
     if isinstance(source_type, (T.TimestampType, T.TimestampNTZType)):
         return c.cast(T.DateType())
-    text = strip_space(c)
-    return F.when(
-        text.rlike(_DATE_TEXT),
-        F.regexp_extract(text, _DATE_TEXT, 1).try_cast(T.DateType()),
-    )
+    # The pattern fixes the accepted shapes; the cast trims the white space,
+    # drops the time of day, fills a missing month or day with 1 and rejects
+    # impossible days such as 2017-02-30.
+    return F.when(c.rlike(_DATE_TEXT), c.try_cast(T.DateType()))
 
 
 def blank_to_null(c: Column | str) -> Column:

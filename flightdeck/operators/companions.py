@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.operators.activity import in_date_range, legs_per_passenger, top_passengers
+from flightdeck.session import shuffle_parallelism
 
 DEFAULT_BLOCK_SIZE = 512
 
@@ -94,7 +95,13 @@ def co_travel_pairs(
         F.explode(F.sequence(F.lit(0), F.col("block"))).alias("lo"),
         F.col("block").alias("hi"),
     )
-    joined = left.join(right, [*event, "lo", "hi"]).where(
+    # The join emits far more rows than it reads, so both sides are spread
+    # over the full shuffle parallelism on the join key.
+    parts = shuffle_parallelism(seat_rows.sparkSession)
+    keys = [*event, "lo", "hi"]
+    left = left.repartition(parts, *keys)
+    right = right.repartition(parts, *keys)
+    joined = left.join(right, keys).where(
         (F.col("lo") < F.col("hi")) | (F.col("p_left") < F.col("p_right"))
     )
     return joined.select(
@@ -116,11 +123,15 @@ def shared_flights(
     more_than: int = 0,
     group: dict[str, Column] | None = None,
     with_days: bool = False,
-    prune: bool = True,
+    prune: bool = False,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Count distinct shared flights per unordered pair (per group), keeping counts above ``more_than``.
 
+    ``prune`` first drops passengers with too few flights to reach the
+    threshold (exact, see :func:`prune_rare_passengers`); it pays off when
+    many passengers fly rarely, and costs an extra aggregation and semi-join.
+
     Columns: group..., passenger1_id, passenger2_id, flights_together and,
     with ``with_days``, first_date and last_date: the smallest and largest
     flight day of the shared flights, a flight's day being the smallest date
@@ -231,8 +242,10 @@ def frequent_flyer_companions(
     flyer_seats = seat_rows.join(
         F.broadcast(flyers), F.col("passenger_id") == F.col("flyer_id")
     ).select("flight_id", "flyer_id")
+    parts = shuffle_parallelism(legs.sparkSession)
     return (
-        flyer_seats.join(seat_rows, "flight_id")
+        flyer_seats.repartition(parts, "flight_id")
+        .join(seat_rows.repartition(parts, "flight_id"), "flight_id")
         .where(F.col("passenger_id") != F.col("flyer_id"))
         .groupBy("flyer_id", F.col("passenger_id").alias("companion_id"))
         .agg(F.count(F.lit(1)).alias("flights_together"))

@@ -27,43 +27,43 @@ def connected_components(
         edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
+    )
+    directed = (
+        links.select(F.col("a").alias("source"), F.col("b").alias("vertex"))
+        .unionByName(links.select(F.col("b").alias("source"), F.col("a").alias("vertex")))
         .checkpoint()
     )
     labels = (
-        links.select(F.explode(F.array("a", "b")).alias("vertex"))
-        .distinct()
-        .withColumn("label", F.col("vertex"))
-        .checkpoint()
+        directed.select("vertex").distinct().withColumn("label", F.col("vertex")).checkpoint()
     )
+    total = _label_sum(labels)
     for _ in range(max_rounds):
-        la = labels.select(F.col("vertex").alias("a"), F.col("label").alias("la"))
-        lb = labels.select(F.col("vertex").alias("b"), F.col("label").alias("lb"))
-        both = links.join(la, "a").join(lb, "b")
         offers = (
-            both.select(F.col("b").alias("vertex"), F.col("la").alias("label"))
-            .unionByName(both.select(F.col("a").alias("vertex"), F.col("lb").alias("label")))
+            directed.join(labels.withColumnRenamed("vertex", "source"), "source")
+            .select("vertex", "label")
             .unionByName(labels)
         )
         hooked = offers.groupBy("vertex").agg(F.min("label").alias("label"))
         parent = hooked.select(F.col("vertex").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "vertex")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        labels = (
+            hooked.join(parent, "label", "left")
+            .select("vertex", F.least("label", F.coalesce("grand", "label")).alias("label"))
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        # Labels never grow, so an unchanged sum means no label changed.
+        new_total = _label_sum(labels)
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     return labels.select("vertex", F.col("label").alias("component"))
 
 
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def companion_groups(pairs: DataFrame) -> DataFrame:
     """Groups of passengers linked through any chain of pair rows.
 

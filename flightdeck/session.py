@@ -36,3 +36,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/flightdeck/{name}-{uuid.uuid4().hex}"
+
+
+def shuffle_parallelism(spark: SparkSession) -> int:
+    """The session's shuffle partition count, for steps whose output dwarfs their input.
+
+    Adaptive execution sizes shuffle partitions by their input bytes; a join
+    that fans out (one seat becoming many pairs) would then run in very few
+    tasks. Such steps partition explicitly to this count instead.
+    """
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return max(spark.sparkContext.defaultParallelism, 1)
