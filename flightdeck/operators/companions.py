@@ -29,6 +29,27 @@ DEFAULT_BLOCK_SIZE = 512
 PAIR_COLUMNS = ("passenger1_id", "passenger2_id", "flights_together")
 
 
+def pack_pair(smaller: Column, larger: Column) -> Column:
+    """One bigint holding an ordered id pair: high word the smaller id, low word the larger.
+
+    Grouping and shuffling one long instead of two ints shrinks the largest
+    shuffle of the pair count; the order of the packed values is the order
+    of the pairs.
+    """
+    # The low word is the larger id offset into 0 .. 2**32 - 1; OR-ing it in
+    # (rather than adding) keeps the optimizer from reordering into an overflow.
+    low = larger.cast("long") + F.lit(2**31)
+    return F.shiftleft(smaller.cast("long"), 32).bitwiseOR(low)
+
+
+def unpack_pair(pair: Column) -> tuple[Column, Column]:
+    """The (smaller, larger) ids of a packed pair."""
+    return (
+        F.shiftright(pair, 32).cast("int"),
+        (pair.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(2**31)).cast("int"),
+    )
+
+
 def seats(legs: DataFrame, group: dict[str, Column] | None = None, with_day: bool = False) -> DataFrame:
     """One row per (group..., flight_id, passenger_id), both ids non-null.
 
@@ -72,7 +93,8 @@ def co_travel_pairs(
 
     ``seat_rows`` holds one row per (event..., passenger_id); ``carry`` names
     event-level columns (equal on all seats of an event) to keep on the
-    output. Output columns: event..., carry..., passenger1_id < passenger2_id.
+    output. Output columns: event..., carry..., ``pair``, the two passenger
+    ids packed by :func:`pack_pair`, smaller first.
     """
     event = list(event)
     sizes = seat_rows.groupBy(*event).agg(F.count(F.lit(1)).alias("event_seats"))
@@ -107,8 +129,7 @@ def co_travel_pairs(
     return joined.select(
         *event,
         *carry,
-        F.least("p_left", "p_right").alias("passenger1_id"),
-        F.greatest("p_left", "p_right").alias("passenger2_id"),
+        pack_pair(F.least("p_left", "p_right"), F.greatest("p_left", "p_right")).alias("pair"),
     )
 
 
@@ -151,10 +172,17 @@ def shared_flights(
     aggs = [F.count(F.lit(1)).alias("flights_together")]
     if with_days:
         aggs += [F.min("flight_day").alias("first_date"), F.max("flight_day").alias("last_date")]
-    counted = pairs.groupBy(*group_names, "passenger1_id", "passenger2_id").agg(*aggs)
+    counted = pairs.groupBy(*group_names, "pair").agg(*aggs)
     if more_than > 0:
         counted = counted.where(F.col("flights_together") > more_than)
-    return counted
+    first, second = unpack_pair(F.col("pair"))
+    measures = [a for a in ("flights_together", "first_date", "last_date") if a in counted.columns]
+    return counted.select(
+        *group_names,
+        first.alias("passenger1_id"),
+        second.alias("passenger2_id"),
+        *measures,
+    )
 
 
 def flights_together(legs: DataFrame, more_than: int = 3, **options) -> DataFrame:

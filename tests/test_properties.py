@@ -143,3 +143,17 @@ def test_components_equal_union_find(spark, seed):
     )
     got = {r.passenger_id: (r.group_id, r.group_size) for r in groups.companion_groups(df).collect()}
     assert got == brute_components(edges)
+
+
+def test_pair_packing_round_trip_and_order(spark):
+    from pyspark.sql import functions as F
+
+    ids = [-(2**31), -5, -1, 0, 1, 7, 2**31 - 1]
+    pairs = [(a, b) for a in ids for b in ids if a < b]
+    df = spark.createDataFrame(pairs, "a int, b int").select(
+        "a", "b", companions.pack_pair(F.col("a"), F.col("b")).alias("k")
+    )
+    first, second = companions.unpack_pair(F.col("k"))
+    back = df.select("a", "b", "k", first.alias("x"), second.alias("y")).collect()
+    assert all((r.a, r.b) == (r.x, r.y) for r in back)
+    assert [(r.a, r.b) for r in sorted(back, key=lambda r: r.k)] == sorted(pairs)
