@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.session import shuffle_parallelism
+
 
 def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing any previous content.
 
-    ``sort_by`` range-partitions and sorts the rows so that each file covers a
-    narrow key range and Parquet min/max statistics can skip files on filters.
+    With ``sort_by`` the rows are hash-partitioned on those columns to the
+    session's shuffle parallelism and sorted within each file, so row groups
+    cover narrow key ranges and Parquet min/max statistics skip them on
+    filters. Hashing needs no sampling pass and spreads a hot key value.
     """
     if sort_by:
-        df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        parts = shuffle_parallelism(df.sparkSession)
+        df = df.repartition(parts, *sort_by).sortWithinPartitions(*sort_by)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -24,8 +29,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_typed_legs(legs: DataFrame, path: str) -> DataFrame:
     """Write converted legs as a typed table (rerunning replaces it) and return it read back.
 
-    Rows are range-partitioned by flight day and flight so date-range reports
-    read only the files they need.
+    Files are sorted by flight day and flight, so date-range reports skip the
+    row groups outside their range.
     """
     write_table(legs, path, sort_by=("flight_date", "flight_id"))
     return read_table(legs.sparkSession, path)
