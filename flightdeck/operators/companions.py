@@ -83,6 +83,51 @@ def prune_rare_passengers(seat_rows: DataFrame, group: Sequence[str], more_than:
     return seat_rows.join(busy, [*group, "passenger_id"], "left_semi")
 
 
+def _place_in_blocks(seat_rows: DataFrame, event: Sequence[str], block_size: int) -> DataFrame:
+    """Add ``blocks`` (per event) and ``block`` (per seat) to the seat rows."""
+    sizes = seat_rows.groupBy(*event).agg(F.count(F.lit(1)).alias("event_seats"))
+    blocks = F.ceil(F.col("event_seats") / F.lit(block_size)).cast("int")
+    return (
+        seat_rows.join(sizes, list(event))
+        .withColumn("blocks", blocks)
+        .withColumn("block", F.pmod(F.xxhash64("passenger_id"), F.col("blocks")).cast("int"))
+    )
+
+
+def meetings(
+    focus: DataFrame,
+    seat_rows: DataFrame,
+    focus_name: str,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """(flight_id, <focus_name>, passenger_id) for every focus seat and every other seat on its flight.
+
+    ``focus`` holds (flight_id, passenger_id) seats of the passengers of
+    interest (top flyers, passengers of a new batch), ``seat_rows`` all
+    seats. The other seats of a flight are spread over its blocks and each
+    focus seat is repeated once per block, so no join key holds more than
+    ``block_size`` of a flight's seats.
+    """
+    placed = _place_in_blocks(seat_rows, ["flight_id"], block_size)
+    sizes = placed.select("flight_id", "blocks").distinct()
+    mine = focus.select("flight_id", F.col("passenger_id").alias(focus_name)).join(
+        sizes, "flight_id"
+    ).select(
+        "flight_id",
+        focus_name,
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    )
+    others = placed.select("flight_id", "block", "passenger_id")
+    parts = shuffle_parallelism(seat_rows.sparkSession)
+    keys = ["flight_id", "block"]
+    return (
+        mine.repartition(parts, *keys)
+        .join(others.repartition(parts, *keys), keys)
+        .where(F.col("passenger_id") != F.col(focus_name))
+        .select("flight_id", focus_name, "passenger_id")
+    )
+
+
 def co_travel_pairs(
     seat_rows: DataFrame,
     event: Sequence[str],
@@ -97,13 +142,7 @@ def co_travel_pairs(
     ids packed by :func:`pack_pair`, smaller first.
     """
     event = list(event)
-    sizes = seat_rows.groupBy(*event).agg(F.count(F.lit(1)).alias("event_seats"))
-    blocks = F.ceil(F.col("event_seats") / F.lit(block_size)).cast("int")
-    placed = (
-        seat_rows.join(sizes, event)
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("passenger_id"), F.col("blocks")).cast("int"))
-    )
+    placed = _place_in_blocks(seat_rows, event, block_size)
     left = placed.select(
         *event,
         *carry,
@@ -255,26 +294,24 @@ def with_pair_names(pairs: DataFrame, passengers: DataFrame) -> DataFrame:
 
 
 def frequent_flyer_companions(
-    legs: DataFrame, more_than: int = 3, k: int = 100
+    legs: DataFrame, more_than: int = 3, k: int = 100, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
     """For each of the ``k`` most frequent flyers, passengers sharing more than ``more_than`` flights.
 
     Only pairs touching a flyer are built: the flyers' seats (a broadcast
-    semi-join against the bounded top-k) are joined with all seats on the
-    flight id. When both are flyers, both orientations appear.
+    semi-join against the bounded top-k) meet every other seat of their
+    flights (see :func:`meetings`). When both are flyers, both orientations
+    appear.
     """
     flyers = top_passengers(legs_per_passenger(legs), "num_flights", k).select(
         F.col("passenger_id").alias("flyer_id")
     )
     seat_rows = seats(legs)
     flyer_seats = seat_rows.join(
-        F.broadcast(flyers), F.col("passenger_id") == F.col("flyer_id")
-    ).select("flight_id", "flyer_id")
-    parts = shuffle_parallelism(legs.sparkSession)
+        F.broadcast(flyers), F.col("passenger_id") == F.col("flyer_id"), "left_semi"
+    )
     return (
-        flyer_seats.repartition(parts, "flight_id")
-        .join(seat_rows.repartition(parts, "flight_id"), "flight_id")
-        .where(F.col("passenger_id") != F.col("flyer_id"))
+        meetings(flyer_seats, seat_rows, "flyer_id", block_size)
         .groupBy("flyer_id", F.col("passenger_id").alias("companion_id"))
         .agg(F.count(F.lit(1)).alias("flights_together"))
         .where(F.col("flights_together") > more_than)

@@ -157,3 +157,20 @@ def test_pair_packing_round_trip_and_order(spark):
     back = df.select("a", "b", "k", first.alias("x"), second.alias("y")).collect()
     assert all((r.a, r.b) == (r.x, r.y) for r in back)
     assert [(r.a, r.b) for r in sorted(back, key=lambda r: r.k)] == sorted(pairs)
+
+
+@pytest.mark.parametrize("block_size", [2, 512])
+def test_companions_of_frequent_flyers_equal_brute_force(spark, block_size):
+    rows = random_legs(9, n=600, people=30, flights=15)
+    df = spark.createDataFrame(rows, LEGS_SCHEMA)
+    counts = Counter(r[0] for r in rows if r[0] is not None and r[1] is not None)
+    flyers = {p for p, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]}
+    pairs = brute_pairs(rows, 1)
+    want = set()
+    for (a, b), n in pairs.items():
+        if a in flyers:
+            want.add((a, b, n))
+        if b in flyers:
+            want.add((b, a, n))
+    got = companions.frequent_flyer_companions(df, 1, k=5, block_size=block_size).collect()
+    assert set(map(tuple, got)) == want
