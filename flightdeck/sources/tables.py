@@ -59,6 +59,19 @@ PASSENGERS_SCHEMA = T.StructType(
 )
 
 
+# Comma-separated exports: header row, quotes doubled inside quoted values
+# (RFC 4180), white space kept, no type inference.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "inferSchema": "false",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 class SchemaError(ValueError):
     """A raw table lacks a required column or has an unusable id type."""
 
@@ -77,12 +90,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFram
     """
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("multiLine", True)
-            .csv(path)
-        )
+        return spark.read.options(**CSV_READ_OPTIONS).csv(path)
     return spark.read.format(fmt).load(path)
 
 
