@@ -14,6 +14,7 @@ def raw_legs(spark, rows):
     return spark.createDataFrame(rows, RAW_LEG_COLUMNS)
 
 
+# The raw texts below are made up for the test, dirty on purpose.
 @pytest.mark.parametrize(
     "text, expected",
     [

@@ -1,4 +1,4 @@
-"""The five example cases of the original application, and edge cases of its semantics."""
+"""Worked examples of the five standard reports, and edge cases of their semantics."""
 
 import datetime as dt
 
