@@ -47,22 +47,27 @@ def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw flight legs bound by column name, checked and converted to typed legs."""
     return _legs(spark, tables_dir)
 
 
 def ingest_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw passengers bound by column name, checked, with the id converted to an integer."""
     return reader(spark, tables_dir)["passengers"]
 
 
 def ingest_leg_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late leg deliveries bound by name despite their column order; receivedAt kept as received_at."""
     return reader(spark, tables_dir)["arrivals"]
 
 
 def typed_legs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the converted legs once as a typed Parquet table and return it read back."""
     return stored.write_typed_legs(_legs(spark, tables_dir), scratch_path(spark, "typed_legs"))
 
 
 def legs_conversion_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep every leg in a typed table and quarantine the raw rows with unconvertible ids or dates."""
     raw = read_raw(spark, table_path(tables_dir, LEG_TABLE))
     typed, rejects = quality.split_conversion(raw)
     base = scratch_path(spark, "legs_conversion")
@@ -71,10 +76,12 @@ def legs_conversion_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legs_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw leg column: rows, missing values, unconvertible values and distinct raw texts."""
     return quality.legs_profile(read_raw(spark, table_path(tables_dir, LEG_TABLE)))
 
 
 def arrivals_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collapse repeated deliveries to one row per leg with its first receipt and delivery count, stored as a table."""
     deduped = quality.arrivals_dedup(reader(spark, tables_dir)["arrivals"])
     path = scratch_path(spark, "arrivals_dedup")
     stored.write_table(deduped, path)
@@ -85,18 +92,22 @@ def arrivals_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flights_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs per month number, merging years: the first standard report."""
     return activity.legs_per_month(_legs(spark, tables_dir))
 
 
 def flights_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs per calendar year."""
     return activity.legs_per_year(_legs(spark, tables_dir))
 
 
 def flights_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs per day of the month, merging months and years."""
     return activity.legs_per_day_of_month(_legs(spark, tables_dir))
 
 
 def flights_per_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs per calendar month with years kept apart."""
     return activity.legs_per_year_month(_legs(spark, tables_dir))
 
 
@@ -106,19 +117,23 @@ def flights_per_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_flights_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct flights (not legs) per month number."""
     return activity.distinct_flights_per_month(_legs(spark, tables_dir))
 
 
 def distinct_flights_per_month_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct flights per month number as a HyperLogLog++ estimate (1% relative error), for very large histories."""
     return activity.distinct_flights_per_month(_legs(spark, tables_dir), relative_error=0.01)
 
 
 def frequent_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 passengers with the most legs, with their names: the second standard report."""
     legs, passengers = _both(spark, tables_dir)
     return activity.frequent_flyers(legs, passengers, FREQUENT_FLYERS_K)
 
 
 def frequent_flyers_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 passengers with the most legs from 2017-01-01 through 2017-02-01, with their names."""
     legs, passengers = _both(spark, tables_dir)
     return activity.frequent_flyers_in_range(
         legs, passengers, RANGE_START, RANGE_END, FREQUENT_FLYERS_K
@@ -126,10 +141,12 @@ def frequent_flyers_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_flyers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month number, the ten passengers with the most legs, ranked."""
     return activity.frequent_flyers_per_month(_legs(spark, tables_dir), 10)
 
 
 def unknown_passenger_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leg passenger ids missing from the passenger table, with their leg counts."""
     legs, passengers = _both(spark, tables_dir)
     return activity.unknown_passengers(legs, passengers)
 
@@ -138,19 +155,23 @@ def unknown_passenger_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each passenger's longest run of distinct countries avoiding uk: the third standard report."""
     return runs.longest_run(_legs(spark, tables_dir), "uk")
 
 
 def longest_run_avoiding_fr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each passenger's longest run of distinct countries avoiding fr instead of uk."""
     return runs.longest_run(_legs(spark, tables_dir), "fr")
 
 
 def longest_run_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 passengers with the longest uk-free run, with their names."""
     legs, passengers = _both(spark, tables_dir)
     return runs.longest_run_leaders(legs, passengers, FREQUENT_FLYERS_K, "uk")
 
 
 def passenger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One activity profile per passenger: legs, distinct flights, first and last day, countries, longest run."""
     return runs.passenger_summary(_legs(spark, tables_dir), "uk")
 
 
@@ -158,20 +179,24 @@ def passenger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flights_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs sharing more than three flights: the fourth standard report."""
     return companions.flights_together(_legs(spark, tables_dir), TOGETHER_MORE_THAN)
 
 
 def flights_together_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs sharing more than five flights from 2017-01-01 through 2017-02-01, with first and last shared day."""
     return companions.flights_together_in_range(
         _legs(spark, tables_dir), RANGE_MORE_THAN, RANGE_START, RANGE_END
     )
 
 
 def co_travel_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair sharing at least one flight, weighted by shared flights."""
     return companions.co_travel_graph(_legs(spark, tables_dir))
 
 
 def flights_together_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs sharing more than three flights, with both passengers' names."""
     legs, passengers = _both(spark, tables_dir)
     return companions.with_pair_names(
         companions.flights_together(legs, TOGETHER_MORE_THAN), passengers
@@ -179,22 +204,26 @@ def flights_together_named(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flights_together_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of 2017, pairs sharing more than five flights that month."""
     return companions.flights_together_per_month(
         _legs(spark, tables_dir), RANGE_MORE_THAN, REPORT_YEAR
     )
 
 
 def frequent_flyer_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each of the 100 most frequent flyers, the passengers sharing more than three flights with them."""
     return companions.frequent_flyer_companions(
         _legs(spark, tables_dir), TOGETHER_MORE_THAN, FREQUENT_FLYERS_K
     )
 
 
 def co_traveller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per passenger, how many different people shared a flight with them, and their flights."""
     return companions.co_traveller_counts(_legs(spark, tables_dir))
 
 
 def companion_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of passengers linked through chains of pairs sharing more than three flights."""
     pairs = companions.flights_together(_legs(spark, tables_dir), TOGETHER_MORE_THAN)
     return groups.companion_groups(pairs)
 
@@ -203,14 +232,17 @@ def companion_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passenger and flight combinations recorded on more than one leg row."""
     return quality.duplicate_legs(_legs(spark, tables_dir))
 
 
 def duplicate_passenger_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passenger ids on more than one passengers row, which multiply joined report rows."""
     return quality.duplicate_passenger_ids(reader(spark, tables_dir)["passengers"])
 
 
 def flight_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights whose legs disagree on the day or the route."""
     return quality.flight_date_conflicts(_legs(spark, tables_dir))
 
 

@@ -23,6 +23,7 @@ def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table written by :func:`write_table`."""
     return spark.read.parquet(path)
 
 
@@ -52,6 +53,7 @@ def leg_union(*tables: DataFrame) -> DataFrame:
 
 
 def non_null(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows of ``df`` where every named column is non-null."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
