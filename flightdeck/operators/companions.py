@@ -9,7 +9,7 @@ Pair building (:func:`co_travel_pairs`) is an equi-join of the seat table
 expanded inside one task. To keep a very large manifest from landing in one
 task, every flight's seats are hashed into ``ceil(seats / block_size)``
 blocks and the join key is (flight, lower block, upper block): a flight with
-``b`` blocks becomes ``b(b+1)/2`` join keys of at most ``block_size`` seats a
+``b`` blocks becomes ``b(b+1)/2`` join keys of about ``block_size`` seats a
 side, spread over the cluster. Ordinary flights have one block, which is the
 plain self-join on the flight id.
 """
@@ -83,14 +83,17 @@ def prune_rare_passengers(seat_rows: DataFrame, group: Sequence[str], more_than:
     return seat_rows.join(busy, [*group, "passenger_id"], "left_semi")
 
 
-def _place_in_blocks(seat_rows: DataFrame, event: Sequence[str], block_size: int) -> DataFrame:
-    """Add ``blocks`` (per event) and ``block`` (per seat) to the seat rows."""
-    sizes = seat_rows.groupBy(*event).agg(F.count(F.lit(1)).alias("event_seats"))
-    blocks = F.ceil(F.col("event_seats") / F.lit(block_size)).cast("int")
-    return (
-        seat_rows.join(sizes, list(event))
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("passenger_id"), F.col("blocks")).cast("int"))
+def _block_counts(seat_rows: DataFrame, event: Sequence[str], block_size: int) -> DataFrame:
+    """Per event, ``blocks``: its seat count divided by ``block_size``, rounded up."""
+    return seat_rows.groupBy(*event).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("blocks")
+    )
+
+
+def _place_in_blocks(seat_rows: DataFrame, counts: DataFrame, event: Sequence[str]) -> DataFrame:
+    """Add ``blocks`` (per event) and ``block`` (per seat, a hash of the passenger) to the seats."""
+    return seat_rows.join(counts, list(event)).withColumn(
+        "block", F.pmod(F.xxhash64("passenger_id"), F.col("blocks")).cast("int")
     )
 
 
@@ -104,14 +107,14 @@ def meetings(
 
     ``focus`` holds (flight_id, passenger_id) seats of the passengers of
     interest (top flyers, passengers of a new batch), ``seat_rows`` all
-    seats. The other seats of a flight are spread over its blocks and each
-    focus seat is repeated once per block, so no join key holds more than
-    ``block_size`` of a flight's seats.
+    seats. The other seats of a flight are hashed over its blocks and each
+    focus seat is repeated once per block, so a join key holds about
+    ``block_size`` of a flight's seats, however large the manifest.
     """
-    placed = _place_in_blocks(seat_rows, ["flight_id"], block_size)
-    sizes = placed.select("flight_id", "blocks").distinct()
+    counts = _block_counts(seat_rows, ["flight_id"], block_size)
+    placed = _place_in_blocks(seat_rows, counts, ["flight_id"])
     mine = focus.select("flight_id", F.col("passenger_id").alias(focus_name)).join(
-        sizes, "flight_id"
+        counts, "flight_id"
     ).select(
         "flight_id",
         focus_name,
@@ -142,7 +145,7 @@ def co_travel_pairs(
     ids packed by :func:`pack_pair`, smaller first.
     """
     event = list(event)
-    placed = _place_in_blocks(seat_rows, event, block_size)
+    placed = _place_in_blocks(seat_rows, _block_counts(seat_rows, event, block_size), event)
     left = placed.select(
         *event,
         *carry,
