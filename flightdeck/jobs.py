@@ -38,7 +38,8 @@ def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reader(spark, tables_dir)["legs"]
 
 
-def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def legs_and_passengers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Typed legs and typed passengers of a folder of raw tables."""
     t = reader(spark, tables_dir)
     return t["legs"], t["passengers"]
 
@@ -128,13 +129,13 @@ def distinct_flights_per_month_approx(spark: SparkSession, tables_dir: str) -> D
 
 def frequent_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 passengers with the most legs, with their names: the second standard report."""
-    legs, passengers = _both(spark, tables_dir)
+    legs, passengers = legs_and_passengers(spark, tables_dir)
     return activity.frequent_flyers(legs, passengers, FREQUENT_FLYERS_K)
 
 
 def frequent_flyers_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 passengers with the most legs from 2017-01-01 through 2017-02-01, with their names."""
-    legs, passengers = _both(spark, tables_dir)
+    legs, passengers = legs_and_passengers(spark, tables_dir)
     return activity.frequent_flyers_in_range(
         legs, passengers, RANGE_START, RANGE_END, FREQUENT_FLYERS_K
     )
@@ -147,7 +148,7 @@ def frequent_flyers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def unknown_passenger_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leg passenger ids missing from the passenger table, with their leg counts."""
-    legs, passengers = _both(spark, tables_dir)
+    legs, passengers = legs_and_passengers(spark, tables_dir)
     return activity.unknown_passengers(legs, passengers)
 
 
@@ -166,7 +167,7 @@ def longest_run_avoiding_fr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def longest_run_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 passengers with the longest uk-free run, with their names."""
-    legs, passengers = _both(spark, tables_dir)
+    legs, passengers = legs_and_passengers(spark, tables_dir)
     return runs.longest_run_leaders(legs, passengers, FREQUENT_FLYERS_K, "uk")
 
 
@@ -197,7 +198,7 @@ def co_travel_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flights_together_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs sharing more than three flights, with both passengers' names."""
-    legs, passengers = _both(spark, tables_dir)
+    legs, passengers = legs_and_passengers(spark, tables_dir)
     return companions.with_pair_names(
         companions.flights_together(legs, TOGETHER_MORE_THAN), passengers
     )
@@ -259,7 +260,7 @@ def all_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the frequent-flyer report as text and return it read back by header name."""
     spec = pipeline.standard_reports()[1]
-    legs, passengers = _both(spark, tables_dir)
+    legs, passengers = legs_and_passengers(spark, tables_dir)
     path = scratch_path(spark, "report_roundtrip")
     reports.write_report(spec.build(legs, passengers), path, spec.headers, spec.order_by)
     return reports.read_report(spark, path, spec.schema, spec.headers)
@@ -294,13 +295,13 @@ def report_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the five standard reports into a fresh folder; one row per report with its row count."""
-    legs, passengers = _both(spark, tables_dir)
+    legs, passengers = legs_and_passengers(spark, tables_dir)
     return pipeline.run_reports(legs, passengers, scratch_path(spark, "flight_reports"))
 
 
 def flight_reports_with_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the reports, then refresh them all once the late deliveries are added to the legs."""
-    legs, passengers = _both(spark, tables_dir)
+    legs, passengers = legs_and_passengers(spark, tables_dir)
     out_dir = scratch_path(spark, "flight_reports")
     pipeline.run_reports(legs, passengers, out_dir)
     return pipeline.run_reports(all_legs(spark, tables_dir), passengers, out_dir, refresh=True)
