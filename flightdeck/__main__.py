@@ -50,7 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("flightdeck").getOrCreate()
+    # Batch runs need no web UI; it stays off unless the environment turns it on.
+    spark = (
+        SparkSession.builder.appName("flightdeck")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "reports":
         legs = typed_legs(read_raw(spark, args.legs))
         people = typed_passengers(read_raw(spark, args.passengers))
