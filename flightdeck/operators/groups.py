@@ -16,9 +16,48 @@ from pyspark.sql import functions as F
 
 from flightdeck.session import ensure_checkpoint_dir
 
+# A key with more rows than this on the many-rows side of a lookup is hot.
+HOT_KEY_ROWS = 100_000
+# At most this many hot keys are broadcast, which bounds the broadcast side.
+MAX_HOT_KEYS = 1024
+
+
+def lookup(
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Left join of ``many`` with ``one`` (at most one row per key) that splits hot keys.
+
+    The heaviest keys of ``many`` (at most ``max_hot`` of them, each with more
+    than ``hot_rows`` rows) take their ``one`` rows from a broadcast of that
+    bounded set, so their rows are joined where they already are instead of
+    meeting in one task. All other keys use an ordinary shuffle join.
+    """
+    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    heavy = (
+        counts.where(F.col("rows") > hot_rows)
+        .orderBy(F.col("rows").desc(), F.col(key).asc())
+        .limit(max_hot)
+        .select(key)
+    )
+    heavy_one = one.join(F.broadcast(heavy), key, "left_semi")
+    hot = many.join(F.broadcast(heavy), key, "left_semi").join(
+        F.broadcast(heavy_one), key, "left"
+    )
+    cold = many.join(F.broadcast(heavy), key, "left_anti").join(one, key, "left")
+    return hot.unionByName(cold)
+
 
 def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    max_rounds: int = 200,
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Columns: vertex, component (the smallest vertex id in its component)."""
     spark = edges.sparkSession
@@ -43,10 +82,11 @@ def connected_components(
             .select("vertex", "label")
             .unionByName(labels)
         )
-        hooked = offers.groupBy("vertex").agg(F.min("label").alias("label"))
+        hooked = offers.groupBy("vertex").agg(F.min("label").alias("label")).checkpoint()
         parent = hooked.select(F.col("vertex").alias("label"), F.col("label").alias("grand"))
+        # Late in the loop most vertices of a large component share one label.
         labels = (
-            hooked.join(parent, "label", "left")
+            lookup(hooked, parent, "label", hot_rows, max_hot)
             .select("vertex", F.least("label", F.coalesce("grand", "label")).alias("label"))
             .checkpoint()
         )
@@ -64,16 +104,21 @@ def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
 
-def companion_groups(pairs: DataFrame) -> DataFrame:
+def companion_groups(
+    pairs: DataFrame, hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS
+) -> DataFrame:
     """Groups of passengers linked through any chain of pair rows.
 
     Columns: passenger_id, group_id (smallest id of the group), group_size.
-    Sizes come from a group-by joined back, so a very large group is counted
-    with partial aggregation rather than in one task.
+    Sizes come from a partially aggregated group-by, joined back with
+    :func:`lookup` so that the members of a very large group are not sent to
+    one task.
     """
-    comps = connected_components(pairs, "passenger1_id", "passenger2_id")
+    comps = connected_components(
+        pairs, "passenger1_id", "passenger2_id", hot_rows=hot_rows, max_hot=max_hot
+    )
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comps.join(sizes, "component").select(
+    return lookup(comps, sizes, "component", hot_rows, max_hot).select(
         F.col("vertex").alias("passenger_id"),
         F.col("component").alias("group_id"),
         "group_size",

@@ -141,8 +141,12 @@ def test_components_equal_union_find(spark, seed):
     df = spark.createDataFrame(
         [(a, b, 4) for a, b in edges], "passenger1_id int, passenger2_id int, flights_together long"
     )
+    want = brute_components(edges)
     got = {r.passenger_id: (r.group_id, r.group_size) for r in groups.companion_groups(df).collect()}
-    assert got == brute_components(edges)
+    assert got == want
+    # A tiny hot-key threshold sends the large groups through the broadcast path.
+    hot = groups.companion_groups(df, hot_rows=3, max_hot=2).collect()
+    assert {r.passenger_id: (r.group_id, r.group_size) for r in hot} == want
 
 
 def test_pair_packing_round_trip_and_order(spark):
@@ -174,3 +178,14 @@ def test_companions_of_frequent_flyers_equal_brute_force(spark, block_size):
             want.add((b, a, n))
     got = companions.frequent_flyer_companions(df, 1, k=5, block_size=block_size).collect()
     assert set(map(tuple, got)) == want
+
+
+def test_lookup_splits_hot_keys(spark):
+    many = spark.createDataFrame([(k % 3 if k < 90 else k, k) for k in range(120)], "key int, row int")
+    one = spark.createDataFrame([(k, k * 10) for k in range(0, 200, 2)], "key int, value int")
+    plain = many.join(one, "key", "left")
+    for hot_rows, max_hot in [(5, 1), (5, 10), (1000, 10)]:
+        got = groups.lookup(many, one, "key", hot_rows, max_hot)
+        assert sorted(got.select("key", "row", "value").collect()) == sorted(
+            plain.select("key", "row", "value").collect()
+        )
