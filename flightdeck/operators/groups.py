@@ -22,27 +22,36 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1024
 
 
+def heavy_keys(
+    many: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS
+) -> DataFrame:
+    """The heaviest keys of ``many``: at most ``max_hot``, each on more than ``hot_rows`` rows."""
+    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        counts.where(F.col("rows") > hot_rows)
+        .orderBy(F.col("rows").desc(), F.col(key).asc())
+        .limit(max_hot)
+        .select(key)
+    )
+
+
 def lookup(
     many: DataFrame,
     one: DataFrame,
     key: str,
     hot_rows: int = HOT_KEY_ROWS,
     max_hot: int = MAX_HOT_KEYS,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Left join of ``many`` with ``one`` (at most one row per key) that splits hot keys.
 
-    The heaviest keys of ``many`` (at most ``max_hot`` of them, each with more
-    than ``hot_rows`` rows) take their ``one`` rows from a broadcast of that
+    The heaviest keys of ``many`` (see :func:`heavy_keys`; pass ``heavy`` when
+    they are already known) take their ``one`` rows from a broadcast of that
     bounded set, so their rows are joined where they already are instead of
     meeting in one task. All other keys use an ordinary shuffle join.
     """
-    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    heavy = (
-        counts.where(F.col("rows") > hot_rows)
-        .orderBy(F.col("rows").desc(), F.col(key).asc())
-        .limit(max_hot)
-        .select(key)
-    )
+    if heavy is None:
+        heavy = heavy_keys(many, key, hot_rows, max_hot)
     heavy_one = one.join(F.broadcast(heavy), key, "left_semi")
     hot = many.join(F.broadcast(heavy), key, "left_semi").join(
         F.broadcast(heavy_one), key, "left"
@@ -75,10 +84,18 @@ def connected_components(
     labels = (
         directed.select("vertex").distinct().withColumn("label", F.col("vertex")).checkpoint()
     )
+    # A passenger linked to very many others is a hot join key in every round;
+    # the edges never change, so the hot sources are found once.
+    hot_sources = heavy_keys(directed, "source", hot_rows, max_hot).checkpoint()
     total = _label_sum(labels)
     for _ in range(max_rounds):
         offers = (
-            directed.join(labels.withColumnRenamed("vertex", "source"), "source")
+            lookup(
+                directed,
+                labels.withColumnRenamed("vertex", "source"),
+                "source",
+                heavy=hot_sources,
+            )
             .select("vertex", "label")
             .unionByName(labels)
         )
