@@ -42,3 +42,25 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(df)
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "passengerId" not in scan and "flightId" in scan and "date" in scan
+
+
+def test_top_per_month_limits_before_the_shuffle(spark, small_dir):
+    plan = plan_text(jobs.frequent_flyers_per_month(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_longest_run_never_windows_legs_by_passenger_alone(spark, small_dir):
+    import re
+
+    plan = plan_text(jobs.longest_run(spark, small_dir))
+    specs = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
+    assert specs
+    for spec in specs:
+        items = [item.strip() for item in spec.split(",")]
+        keys = [re.sub(r"#\w+$", "", i) for i in items if " ASC" not in i and " DESC" not in i]
+        order = [i.split("#")[0] for i in items if " ASC" in i or " DESC" in i]
+        if keys == ["passenger_id"]:
+            # The one window per passenger runs over the one-row-per-day table.
+            assert order == ["day"]
+        else:
+            assert keys == ["passenger_id", "day"]
