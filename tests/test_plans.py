@@ -64,3 +64,12 @@ def test_longest_run_never_windows_legs_by_passenger_alone(spark, small_dir):
             assert order == ["day"]
         else:
             assert keys == ["passenger_id", "day"]
+
+
+def test_pair_join_is_keyed_by_flight_and_blocks(spark, small_dir):
+    import re
+
+    plan = plan_text(jobs.flights_together(spark, small_dir))
+    joins = re.findall(r"(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
+    keyed = [[k.split("#")[0].strip() for k in keys.split(",")] for keys in joins]
+    assert ["flight_id", "lo", "hi"] in keyed
