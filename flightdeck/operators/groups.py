@@ -1,12 +1,15 @@
 """Connected components of an undirected graph given as an edge list.
 
-Labels start as the vertex ids. Each round every vertex takes the smallest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which roughly halves the remaining distance to the
-component's smallest id. The loop stops when no label changes; at that point
-every component carries its smallest vertex id. Each round's labels are
-checkpointed to the session's checkpoint folder, which cuts the lineage and
-lets a lost executor recompute only the current round.
+The edges are rewired until each component is a star around its smallest
+vertex. Every round has two steps: each vertex first connects its larger
+neighbours to the smallest vertex it knows, then does the same with itself and
+its smaller neighbours. Both keep the components and shorten the paths, so a
+long chain takes a number of rounds that grows with the logarithm of its
+length. The loop ends when a round changes no edge.
+
+The smallest neighbours are stored before they are joined back to the edges.
+Both sides of the join then start with a shuffle, and adaptive execution splits
+the edges of a vertex that has very many.
 """
 
 from __future__ import annotations
@@ -14,129 +17,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.session import ensure_checkpoint_dir
+from flightdeck.session import Scratch
 
-# A key with more rows than this on the many-rows side of a lookup is hot.
-HOT_KEY_ROWS = 100_000
-# At most this many hot keys are broadcast, which bounds the broadcast side.
-MAX_HOT_KEYS = 1024
 
+def _rewired(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Add to each edge the smallest vertex among ``a`` and its neighbours."""
+    lowest = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    return edges.join(scratch.store(lowest, name), "a").select("a", "b", "low")
 
-def heavy_keys(
-    many: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS
-) -> DataFrame:
-    """The heaviest keys of ``many``: at most ``max_hot``, each on more than ``hot_rows`` rows."""
-    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    return (
-        counts.where(F.col("rows") > hot_rows)
-        .orderBy(F.col("rows").desc(), F.col(key).asc())
-        .limit(max_hot)
-        .select(key)
-    )
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Edge count and a hash sum that tells two edge sets apart."""
+    hashed = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(hashed)).first())
 
-def lookup(
-    many: DataFrame,
-    one: DataFrame,
-    key: str,
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
-    heavy: DataFrame | None = None,
-) -> DataFrame:
-    """Left join of ``many`` with ``one`` (at most one row per key) that splits hot keys.
 
-    The heaviest keys of ``many`` (see :func:`heavy_keys`; pass ``heavy`` when
-    they are already known) take their ``one`` rows from a broadcast of that
-    bounded set, so their rows are joined where they already are instead of
-    meeting in one task. All other keys use an ordinary shuffle join.
-    """
-    if heavy is None:
-        heavy = heavy_keys(many, key, hot_rows, max_hot)
-    heavy_one = one.join(F.broadcast(heavy), key, "left_semi")
-    hot = many.join(F.broadcast(heavy), key, "left_semi").join(
-        F.broadcast(heavy_one), key, "left"
-    )
-    cold = many.join(F.broadcast(heavy), key, "left_anti").join(one, key, "left")
-    return hot.unionByName(cold)
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Columns: vertex, component (the smallest vertex id in its component).
 
-
-def connected_components(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    max_rounds: int = 200,
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """Columns: vertex, component (the smallest vertex id in its component)."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = (
-        edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    directed = (
-        links.select(F.col("a").alias("source"), F.col("b").alias("vertex"))
-        .unionByName(links.select(F.col("b").alias("source"), F.col("a").alias("vertex")))
-        .checkpoint()
-    )
-    labels = (
-        directed.select("vertex").distinct().withColumn("label", F.col("vertex")).checkpoint()
+    Loops, repeated edges and edges with a null end add nothing; a vertex that
+    has only such edges is not returned.
+    """
+    scratch = Scratch(edges.sparkSession, "components")
+    # An edge points from its larger vertex a to its smaller vertex b.
+    down = scratch.store(
+        edges.where(F.col(src) != F.col(dst))
+        .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+        .distinct(),
+        "edges-0",
     )
-    # A passenger linked to very many others is a hot join key in every round;
-    # the edges never change, so the hot sources are found once.
-    hot_sources = heavy_keys(directed, "source", hot_rows, max_hot).checkpoint()
-    total = _label_sum(labels)
-    for _ in range(max_rounds):
-        offers = (
-            lookup(
-                directed,
-                labels.withColumnRenamed("vertex", "source"),
-                "source",
-                heavy=hot_sources,
-            )
-            .select("vertex", "label")
-            .unionByName(labels)
+    before, now, turn = None, _fingerprint(down), 0
+    while now != before:
+        both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = scratch.store(
+            _rewired(both, scratch, f"lowest-{turn}")
+            .where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .distinct(),
+            f"larger-{turn}",
         )
-        hooked = offers.groupBy("vertex").agg(F.min("label").alias("label")).checkpoint()
-        parent = hooked.select(F.col("vertex").alias("label"), F.col("label").alias("grand"))
-        # Late in the loop most vertices of a large component share one label.
-        labels = (
-            lookup(hooked, parent, "label", hot_rows, max_hot)
-            .select("vertex", F.least("label", F.coalesce("grand", "label")).alias("label"))
-            .checkpoint()
+        smaller = _rewired(larger, scratch, f"low-{turn}")
+        down = scratch.store(
+            smaller.where(F.col("b") != F.col("low"))
+            .select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .unionByName(smaller.select("a", F.col("low").alias("b")))
+            .distinct(),
+            f"edges-{turn + 1}",
         )
-        # Labels never grow, so an unchanged sum means no label changed.
-        new_total = _label_sum(labels)
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    return labels.select("vertex", F.col("label").alias("component"))
-
+        for name in ("edges", "lowest", "larger", "low"):
+            scratch.remove(f"{name}-{turn}")
+        before, now, turn = now, _fingerprint(down), turn + 1
+    members = down.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    centers = down.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
+    return members.unionByName(centers)
 
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
-
-def companion_groups(
-    pairs: DataFrame, hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS
-) -> DataFrame:
+def companion_groups(pairs: DataFrame) -> DataFrame:
     """Groups of passengers linked through any chain of pair rows.
 
     Columns: passenger_id, group_id (smallest id of the group), group_size.
-    Sizes come from a partially aggregated group-by, joined back with
-    :func:`lookup` so that the members of a very large group are not sent to
-    one task.
     """
-    comps = connected_components(
-        pairs, "passenger1_id", "passenger2_id", hot_rows=hot_rows, max_hot=max_hot
-    )
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return lookup(comps, sizes, "component", hot_rows, max_hot).select(
-        F.col("vertex").alias("passenger_id"),
-        F.col("component").alias("group_id"),
-        "group_size",
+    members = connected_components(pairs, "passenger1_id", "passenger2_id")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = Scratch(pairs.sparkSession, "group-sizes").store(sizes, "sizes")
+    return members.join(sizes, "component").select(
+        F.col("vertex").alias("passenger_id"), F.col("component").alias("group_id"), "group_size"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -17,17 +17,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when none is set.
+    """Return the session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is; a local folder is only created for single-machine sessions that set
-    nothing (tests, notebooks).
+    Executors and driver must share it. A session that runs on one machine and
+    names none gets a new local folder; on a cluster that is an error.
     """
     current = checkpoint_dir(spark)
     if current is None:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "Set spark.checkpoint.dir to a folder that the driver and all executors share."
+            )
         current = tempfile.mkdtemp(prefix="flightdeck-checkpoints-")
-        spark.sparkContext.setCheckpointDir(current)
-    elif not spark.sparkContext.getCheckpointDir():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
 
@@ -38,6 +41,40 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/flightdeck/{name}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any file system that Spark can reach."""
+    system, target = _file_system(spark, path)
+    return system.exists(target)
+
+
+class Scratch:
+    """Intermediate tables of one job, written once to the shared folder.
+
+    Reading a table back cuts its lineage, as a checkpoint does, and lets later
+    steps read only the columns they use.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self.path = scratch_path(spark, name)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` under ``name`` and read it back."""
+        path = f"{self.path}/{name}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Delete a table that this object stored and nothing reads any more."""
+        system, target = _file_system(self._spark, f"{self.path}/{name}")
+        system.delete(target, True)
+
+
 def shuffle_parallelism(spark: SparkSession) -> int:
     """The session's shuffle partition count, for steps whose output dwarfs their input.
 

@@ -144,9 +144,14 @@ def test_components_equal_union_find(spark, seed):
     want = brute_components(edges)
     got = {r.passenger_id: (r.group_id, r.group_size) for r in groups.companion_groups(df).collect()}
     assert got == want
-    # A tiny hot-key threshold sends the large groups through the broadcast path.
-    hot = groups.companion_groups(df, hot_rows=3, max_hot=2).collect()
-    assert {r.passenger_id: (r.group_id, r.group_size) for r in hot} == want
+
+
+def test_components_of_a_large_star_and_a_long_chain(spark):
+    chain = random.Random(5).sample(range(400), 400)
+    edges = [*zip(chain, chain[1:]), *((5000, n) for n in range(5001, 9000)), (7, 7), (None, 3)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = dict(map(tuple, groups.connected_components(df).collect()))
+    assert got == {n: 0 for n in range(400)} | {n: 5000 for n in range(5000, 9000)}
 
 
 def test_pair_packing_round_trip_and_order(spark):
@@ -179,13 +184,3 @@ def test_companions_of_frequent_flyers_equal_brute_force(spark, block_size):
     got = companions.frequent_flyer_companions(df, 1, k=5, block_size=block_size).collect()
     assert set(map(tuple, got)) == want
 
-
-def test_lookup_splits_hot_keys(spark):
-    many = spark.createDataFrame([(k % 3 if k < 90 else k, k) for k in range(120)], "key int, row int")
-    one = spark.createDataFrame([(k, k * 10) for k in range(0, 200, 2)], "key int, value int")
-    plain = many.join(one, "key", "left")
-    for hot_rows, max_hot in [(5, 1), (5, 10), (1000, 10)]:
-        got = groups.lookup(many, one, "key", hot_rows, max_hot)
-        assert sorted(got.select("key", "row", "value").collect()) == sorted(
-            plain.select("key", "row", "value").collect()
-        )
