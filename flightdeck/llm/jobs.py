@@ -7,8 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import packing, sharding, token_files, token_totals, warc
-from flightdeck.session import scratch_path
+from flightdeck.llm import (
+    decontamination,
+    language_id,
+    near_dedup,
+    packing,
+    quality,
+    sharding,
+    token_files,
+    token_totals,
+    vector_search,
+    warc,
+)
+from flightdeck.session import Scratch, scratch_path
 from flightdeck.sources.tables import table_path
 
 
@@ -64,3 +75,49 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, packed into as few sequences of 4096 tokens as best fit finds."""
     docs = _table(spark, tables_dir, "documents")
     return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json")).drop("ids")
+
+
+def _fold(folds: int):
+    """A fixed fold for each document, from the checksum of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them is kept out of the learning."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = language_id.fit_languages(docs.where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), language_id.predict_language(model).alias("found")
+    ).select("doc_id", "held_out", "found.*")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document; a fifth of them is kept out of the learning."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    rows = docs.select("doc_id", quality.document_statistics().alias("statistics"))
+    rows = Scratch(spark, "document-quality").store(rows, "statistics")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labelled = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality(rows.join(labelled, "doc_id"))
+    scored = rows.select(
+        "doc_id", held_out.alias("held_out"), quality.quality_score(model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their pairs of words."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), words=2)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all others."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat benchmark items, word for word or paraphrased."""
+    docs, benchmark = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.leaked_items(docs, benchmark)
