@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 
 from flightdeck.session import Scratch
 
-ITEMS = 192  # of a block
-LATENT = 256  # dimensions of the latent space; more than a block has items
+ITEMS = 256  # of a block
+CORPUS_DIMENSIONS = 32  # of the latent space, besides those that the items need
 PASSAGE = 32  # benchmark words of a passage; the next one starts after half of them
-LEAST_COSINE = 0.35
+LEAST_COSINE = 0.25
+LEAST_HELD = 0.25  # share of the item's weight that a passage holds
+# Words in a larger share of passages have no weight, unless an item has hardly any others.
+COMMON, LEAST_RARE = 1 / 8, 5
 COPIED, PARAPHRASED = 0.8, 0.6  # share of the item's words found in order
 ANSWER = 5  # last words of an item
 _SUMMED_AT_ONCE = 16
@@ -55,9 +58,13 @@ def common_subsequence(item: list[int], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def _passages(terms: np.ndarray) -> np.ndarray:
-    """Start of each half passage; a passage is a half and the one after it."""
-    return np.arange(0, max(len(terms), 1), PASSAGE // 2)
+def _sums(vectors: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """Sums of the vectors of each group; the groups are in ascending order."""
+    sums = np.zeros((count, vectors.shape[1]), vectors.dtype)
+    if len(groups):
+        first = np.flatnonzero(np.diff(groups, prepend=-1))
+        sums[groups[first]] = np.add.reduceat(vectors, first, axis=0)
+    return sums
 
 
 @dataclass(frozen=True)
@@ -67,29 +74,33 @@ class LatentItems:
     weights: np.ndarray  # inverse document frequency of each term
     basis: np.ndarray  # term by latent dimension, weighted
     vectors: np.ndarray  # item by latent dimension, of length 1
+    lengths: np.ndarray  # of the items' vectors before that
 
     def hits(self, doc_id: int | None, terms: np.ndarray) -> list[tuple]:
         """Confirmed items of one document, each with its best passage."""
-        if not len(terms):
-            return []
-        starts = _passages(terms)
-        halves = np.add.reduceat(self.basis[terms], starts, axis=0)
-        latent = halves.copy()
-        latent[:-1] += halves[1:]
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        cosines = latent @ self.vectors.T
+        halves = -(-len(terms) // (PASSAGE // 2))
+        weighty = np.flatnonzero(self.weights[terms])
+        latent = _sums(self.basis[terms[weighty]], weighty // (PASSAGE // 2), halves)
+        latent[:-1] += latent[1:]  # a passage is one half and the next
+        near: dict[int, list[tuple[int, float]]] = {}
+        products = latent @ self.vectors.T
+        cosines = products / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        likely = (cosines >= LEAST_COSINE) & (products >= LEAST_HELD * self.lengths)
+        for at, i in np.argwhere(likely).tolist():
+            near.setdefault(i, []).append((at, float(cosines[at, i])))
         found = []
-        near = np.flatnonzero((cosines >= LEAST_COSINE).any(axis=0)) if len(cosines) else []
-        for i in near:
+        for i, passages in near.items():
             item, best = self.items[i], None
-            for at in np.flatnonzero(cosines[:, i] >= LEAST_COSINE):
-                low = max(0, starts[at] - len(item))
-                around = terms[low : starts[at] + PASSAGE + len(item)].tolist()
+            for at, cosine in passages:
+                start = at * (PASSAGE // 2)
+                around = terms[max(0, start - len(item)) : start + PASSAGE + len(item)].tolist()
+                if sum(map(set(around).__contains__, item)) < PARAPHRASED * len(item):
+                    continue  # no subsequence can be long enough
                 overlap = common_subsequence(item, around) / len(item)
                 if overlap >= PARAPHRASED and (best is None or overlap > best[3]):
                     answer = item[-ANSWER:]
                     answered = common_subsequence(answer, around) == len(answer)
-                    best = (doc_id, self.ids[i], float(cosines[at, i]), overlap, answered)
+                    best = (doc_id, self.ids[i], cosine, overlap, answered)
             if best and (best[3] >= COPIED or best[4]):
                 found.append(best)
         return found
@@ -149,17 +160,15 @@ def _gram_sketch(encoded: DataFrame, weights: np.ndarray, seeds: np.ndarray) ->
             held = list(_terms([batch]))
             for at in range(0, len(held), 200):
                 part = held[at : at + 200]
+                passage = [np.arange(len(own)) // PASSAGE for own in part]
+                before = np.cumsum([0, *(own[-1] + 1 for own in passage)])
+                passage = np.concatenate([own + n for own, n in zip(passage, before)])
                 terms = np.concatenate(part)
-                starts, before = [], 0
-                for own in part:
-                    starts.append(before + np.arange(0, len(own), PASSAGE))
-                    before += len(own)
-                starts = np.concatenate(starts)
-                products = np.add.reduceat(weighted[terms], starts, axis=0)
-                passage = np.repeat(np.arange(len(starts)), np.diff([*starts, len(terms)]))
+                weighty = weights[terms] > 0
+                passage, terms = passage[weighty], terms[weighty]
+                products = _sums(weighted[terms], passage, before[-1])
                 order = np.argsort(terms, kind="stable")
-                seen, first = np.unique(terms[order], return_index=True)
-                total[seen] += np.add.reduceat(products[passage[order]], first, axis=0)
+                total += _sums(products[passage[order]], terms[order], len(total))
         yield pa.RecordBatch.from_arrays([pa.array([total.astype("<f4").tobytes()])], ["total"])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,21 +189,27 @@ def _gram_sketch(encoded: DataFrame, weights: np.ndarray, seeds: np.ndarray) ->
 def _latent_items(encoded: DataFrame, ids: list[int], items: list[list[int]], terms: int) -> LatentItems:
     counts, passages = _frequencies(encoded, terms)
     weights = np.log((passages + 1) / (counts + 1)) + 0.1
+    common = counts > COMMON * passages
+    for item in items:
+        if np.count_nonzero(~common[item]) < LEAST_RARE:
+            common[item] = False
+    weights[common] = 0
     rows = np.zeros((len(items), terms))
     for row, item in zip(rows, items):
         np.add.at(row, item, 1)
     rows *= weights
-    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    size = min(LATENT, terms)
-    seeds = np.random.default_rng(5).normal(size=(terms, size))
-    # The items are rows too, heavy enough to keep their directions in a corpus of any size.
+    lengths = np.maximum(np.linalg.norm(rows, axis=1), 1e-9).astype(np.float32)
+    rows /= lengths[:, None]
+    seeds = np.random.default_rng(5).normal(size=(terms, CORPUS_DIMENSIONS))
     sketch = _gram_sketch(encoded, weights, seeds)
-    heavy = np.linalg.norm(sketch) * (rows.T @ (rows @ seeds)) * 1e3 / max(len(items), 1)
-    basis, _, _ = np.linalg.svd(sketch + heavy, full_matrices=False)
+    # The items are rows too, heavy enough to keep their directions in a corpus of any size.
+    heavy = 10 * max(np.linalg.norm(sketch), 1) * rows.T
+    basis, values, _ = np.linalg.svd(np.hstack([heavy, sketch]), full_matrices=False)
+    basis = basis[:, values > 1e-9 * values[0]]
     vectors = rows @ basis
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     latent = (weights[:, None] * basis).astype(np.float32)
-    return LatentItems(ids, items, weights, latent, vectors.astype(np.float32))
+    return LatentItems(ids, items, weights, latent, vectors.astype(np.float32), lengths)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
