@@ -118,7 +118,9 @@ def _candidates(distinct: DataFrame, scratch: Scratch, percent: int) -> DataFram
 def _links(pairs: DataFrame, docs: DataFrame, scratch: Scratch, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = scratch.store(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "texts")
+    # The ids grow with the corpus, so they are merged at every size, never broadcast.
+    texts = docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "left_semi")
+    texts = scratch.store(texts, "texts")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -151,7 +153,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     worded = sketches.where("n_shingles > 0 and doc_id is not null")
     # Stored first, so that Spark can split the copies of a text that has very many.
     firsts = scratch.store(worded.groupBy("digest").agg(F.min("doc_id").alias("first")), "firsts")
-    distinct = worded.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    first_ids = firsts.select(F.col("first").alias("doc_id"))
+    distinct = worded.join(first_ids.hint("merge"), "doc_id", "left_semi")
     pairs = scratch.store(_candidates(distinct, scratch, percent), "pairs")
     links = _links(pairs, docs, scratch, words, percent)
     components = scratch.store(connected_components(links, "a", "b"), "components")
