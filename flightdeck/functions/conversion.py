@@ -75,8 +75,10 @@ def to_flight_date(c: Column | str, source_type: T.DataType | None = None) -> Co
         return c.cast(T.DateType())
     # The pattern fixes the accepted shapes; the cast trims the white space,
     # drops the time of day, fills a missing month or day with 1 and rejects
-    # impossible days such as 2017-02-30.
-    return F.when(c.rlike(_DATE_TEXT), c.try_cast(T.DateType()))
+    # impossible days such as 2017-02-30. It takes a time of day only after a
+    # full date, so a shorter one is cut out and cast again.
+    date_part = F.regexp_substr(c, F.lit(_DATE_PART)).try_cast(T.DateType())
+    return F.when(c.rlike(_DATE_TEXT), F.coalesce(c.try_cast(T.DateType()), date_part))
 
 
 def blank_to_null(c: Column | str) -> Column:

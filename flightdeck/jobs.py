@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.operators import activity, companions, groups, quality, runs
+from flightdeck.operators import activity, companions, groups, quality, runs, traffic
 from flightdeck.plans import pipeline, reports
 from flightdeck.plans import tables as stored
-from flightdeck.session import scratch_path
+from flightdeck.session import kept_path, scratch_path
 from flightdeck.sources.tables import (
     ARRIVAL_TABLE,
     LEG_TABLE,
@@ -63,8 +63,19 @@ def ingest_leg_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_legs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the converted legs once as a typed Parquet table and return it read back."""
-    return stored.write_typed_legs(_legs(spark, tables_dir), scratch_path(spark, "typed_legs"))
+    """Write the converted legs as a typed Parquet table and return it read back.
+
+    The table has one place for each folder of raw tables, so a rerun replaces it.
+    """
+    path = kept_path(spark, "typed_legs", tables_dir)
+    return stored.write_typed_legs(_legs(spark, tables_dir), path)
+
+
+def flights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one clean row per flight, in one place for each folder of raw tables."""
+    path = kept_path(spark, "flights", tables_dir)
+    stored.write_table(traffic.flights_table(_legs(spark, tables_dir)), path)
+    return stored.read_table(spark, path)
 
 
 def legs_conversion_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +163,21 @@ def unknown_passenger_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.unknown_passengers(legs, passengers)
 
 
+def passenger_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each passenger flew each route."""
+    return traffic.passenger_routes(_legs(spark, tables_dir))
+
+
+def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs, flights and passengers by month, origin and destination, with all subtotals."""
+    return traffic.traffic_report(_legs(spark, tables_dir))
+
+
+def passenger_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many passengers of each first month fly again in later months."""
+    return traffic.passenger_retention(_legs(spark, tables_dir))
+
+
 # Runs ---------------------------------------------------------------------
 
 
@@ -204,6 +230,12 @@ def flights_together_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def flights_together_named_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pairs of :func:`flights_together_in_range` with both passengers' names."""
+    _, passengers = legs_and_passengers(spark, tables_dir)
+    return companions.with_pair_names(flights_together_in_range(spark, tables_dir), passengers)
+
+
 def flights_together_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of 2017, pairs sharing more than five flights that month."""
     return companions.flights_together_per_month(
@@ -293,10 +325,13 @@ def report_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return served
 
 
-def flight_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the five standard reports into a fresh folder; one row per report with its row count."""
+def flight_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the five standard reports; one row per report with its row count.
+
+    Reports that ``out_dir`` already holds are reused. By default it is a fresh folder.
+    """
     legs, passengers = legs_and_passengers(spark, tables_dir)
-    return pipeline.run_reports(legs, passengers, scratch_path(spark, "flight_reports"))
+    return pipeline.run_reports(legs, passengers, out_dir or scratch_path(spark, "flight_reports"))
 
 
 def flight_reports_with_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,10 +83,12 @@ def prune_rare_passengers(seat_rows: DataFrame, group: Sequence[str], more_than:
     return seat_rows.join(busy, [*group, "passenger_id"], "left_semi")
 
 
-def _block_counts(seat_rows: DataFrame, event: Sequence[str], block_size: int) -> DataFrame:
-    """Per event, ``blocks``: its seat count divided by ``block_size``, rounded up."""
+def _block_counts(
+    seat_rows: DataFrame, event: Sequence[str], block_size: int, *values: Column
+) -> DataFrame:
+    """Per event, ``blocks`` (its seat count divided by ``block_size``, rounded up) and ``values``."""
     return seat_rows.groupBy(*event).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("blocks")
+        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("blocks"), *values
     )
 
 
@@ -134,18 +136,20 @@ def meetings(
 def co_travel_pairs(
     seat_rows: DataFrame,
     event: Sequence[str],
-    carry: Sequence[str] = (),
+    with_day: bool = False,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """One row per event and unordered pair of its distinct passengers.
 
-    ``seat_rows`` holds one row per (event..., passenger_id); ``carry`` names
-    event-level columns (equal on all seats of an event) to keep on the
-    output. Output columns: event..., carry..., ``pair``, the two passenger
-    ids packed by :func:`pack_pair`, smaller first.
+    ``seat_rows`` holds one row per (event..., passenger_id). Output columns:
+    event..., ``flight_day`` with ``with_day`` (the smallest seat_day of the
+    event) and ``pair``, the two passenger ids packed by :func:`pack_pair`,
+    smaller first.
     """
-    event = list(event)
-    placed = _place_in_blocks(seat_rows, _block_counts(seat_rows, event, block_size), event)
+    event, carry = list(event), ["flight_day"] if with_day else []
+    values = [F.min("seat_day").alias(name) for name in carry]
+    counts = _block_counts(seat_rows, event, block_size, *values)
+    placed = _place_in_blocks(seat_rows, counts, event)
     left = placed.select(
         *event,
         *carry,
@@ -176,9 +180,9 @@ def co_travel_pairs(
 
 
 def _flight_days(seat_rows: DataFrame, event: Sequence[str]) -> DataFrame:
-    """Attach ``flight_day``, the smallest seat_day of the event, to every seat."""
-    days = seat_rows.groupBy(*event).agg(F.min("seat_day").alias("flight_day"))
-    return seat_rows.join(days, list(event))
+    """Give every seat the smallest seat_day of its event."""
+    days = seat_rows.groupBy(*event).agg(F.min("seat_day").alias("seat_day"))
+    return seat_rows.drop("seat_day").join(days, list(event))
 
 
 def shared_flights(
@@ -204,13 +208,11 @@ def shared_flights(
     group_names = list(group)
     event = [*group_names, "flight_id"]
     seat_rows = seats(legs, group, with_day=with_days)
-    carry: list[str] = []
-    if with_days:
-        seat_rows = _flight_days(seat_rows, event)
-        carry = ["flight_day"]
     if prune and more_than >= 1:
+        if with_days:  # the dropped seats count for the day of their flight
+            seat_rows = _flight_days(seat_rows, event)
         seat_rows = prune_rare_passengers(seat_rows, group_names, more_than)
-    pairs = co_travel_pairs(seat_rows, event, carry, block_size)
+    pairs = co_travel_pairs(seat_rows, event, with_days, block_size)
     aggs = [F.count(F.lit(1)).alias("flights_together")]
     if with_days:
         aggs += [F.min("flight_day").alias("first_date"), F.max("flight_day").alias("last_date")]
@@ -286,9 +288,7 @@ def with_pair_names(pairs: DataFrame, passengers: DataFrame) -> DataFrame:
         F.col("last_name").alias("last_name2"),
     )
     return pairs.join(first, "passenger1_id").join(second, "passenger2_id").select(
-        "passenger1_id",
-        "passenger2_id",
-        "flights_together",
+        *pairs.columns,
         "first_name1",
         "last_name1",
         "first_name2",

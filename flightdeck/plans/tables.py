@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightdeck.session import shuffle_parallelism
 
@@ -51,10 +50,3 @@ def leg_union(*tables: DataFrame) -> DataFrame:
         out = out.unionByName(t.select(*cols))
     return out
 
-
-def non_null(df: DataFrame, *cols: str) -> DataFrame:
-    """Rows of ``df`` where every named column is non-null."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)

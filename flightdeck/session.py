@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,6 +42,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/flightdeck/{name}-{uuid.uuid4().hex}"
 
 
+def kept_path(spark: SparkSession, name: str, source: str) -> str:
+    """The one shared folder for a table made from ``source``, the same in every session."""
+    ensure_checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/flightdeck/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def _file_system(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target

@@ -64,7 +64,6 @@ PASSENGERS_SCHEMA = T.StructType(
 CSV_READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -81,16 +80,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_raw(
+    spark: SparkSession, path: str, fmt: str | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Read a raw export as stored.
 
     CSV files are read with a header and without type inference, so every
-    column stays text and binds by its header name. Other formats (Parquet by
+    column stays text and binds by its header name. Set ``line_breaks`` if
+    quoted values hold line breaks; Spark then reads each file in one task
+    instead of splitting it. Other formats (Parquet by
     default) keep their own schema.
     """
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+        return spark.read.options(**CSV_READ_OPTIONS, multiLine=line_breaks).csv(path)
     return spark.read.format(fmt).load(path)
 
 

@@ -7,10 +7,21 @@ means one row for each of passengers 1 and 2 and ``-`` is null.
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from flightdeck.sources.tables import LEGS_SCHEMA, PASSENGERS_SCHEMA
 
 
+def data_root() -> str:
+    """The folder of the test tables."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def _value(text: str):
     return None if text == "-" else text
 

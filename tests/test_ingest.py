@@ -52,6 +52,9 @@ def test_id_rule(spark, text, expected):
         ("2017", "2017-01-01"),
         (" 2017-01-01", "2017-01-01"),
         ("2017-05-07 10:30", "2017-05-07"),
+        ("2017-05 10:30", "2017-05-01"),
+        (" 2017T10:30", "2017-01-01"),
+        ("2017-02-30 10:30", None),
         ("2017-05-07T10:00:00", "2017-05-07"),
         ("2017-02-01 10:00", "2017-02-01"),
         ("2017-02-29", None),

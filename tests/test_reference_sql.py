@@ -4,8 +4,8 @@ import os
 
 import pytest
 from compare import diff
+from helpers import data_root
 
-from conftest import data_root
 from flightdeck import jobs, reference_sql
 
 # Reference SQL name -> job computing it, where the names differ.
