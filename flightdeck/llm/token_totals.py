@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdeck.llm.tokens import TokenEncoder
-from flightdeck.session import path_exists
+from flightdeck.session import Scratch, path_exists
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -73,6 +73,8 @@ def commit_batch(changes: DataFrame, folder: str, batch: int) -> bool:
     spark = changes.sparkSession
     if path_exists(spark, f"{folder}/totals/{batch}/_SUCCESS"):
         return False
+    # Stored, so that counts which come from a tokenizer are made once.
+    changes = Scratch(spark, "token-changes").store(changes, f"batch-{batch}")
     known = changes.where(F.col("doc_id").isNotNull())
     outcome = F.max(F.struct("deleted", "tokens", "source", "lang")).alias("last")
     latest = known.groupBy("doc_id", "tokenizer").agg(outcome)
