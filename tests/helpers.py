@@ -47,7 +47,7 @@ def legs(spark, *specs: str):
     return spark.createDataFrame(leg_rows(*specs), LEGS_SCHEMA)
 
 
-def passengers(spark, rows=((1, "John", "Doe"), (2, "Jane", "Smith"))):
+def passengers(spark, rows=((1, "Ada", "Berg"), (2, "Bo", "Lind"))):
     return spark.createDataFrame(list(rows), PASSENGERS_SCHEMA)
 
 

@@ -10,58 +10,41 @@ D = dt.date.fromisoformat
 
 
 def test_legs_per_month(spark):
-    df = legs(spark, "1 1 sp fr 2021-01-15", "2 2 sp uk 2021-01-20", "3 3 sp it 2021-02-10")
-    assert rows(activity.legs_per_month(df), "month") == [(1, 2), (2, 1)]
+    df = legs(spark, "4+5+6 70 no dk 2019-07-03", "4 71 dk no 2019-07-30", "5 72 no se 2019-11-11")
+    assert rows(activity.legs_per_month(df), "month") == [(7, 4), (11, 1)]
 
 
-def test_frequent_flyers(spark):
-    df = legs(
-        spark,
-        "1 1 sp fr 2021-01-15",
-        "2 2 sp uk 2021-01-20",
-        "3 3 sp it 2021-02-10",
-        "1 4 sp uk 2021-02-15",
-        "1 5 sp fr 2021-03-15",
-        "1 6 sp it 2021-04-15",
-    )
-    got = rows(activity.frequent_flyers(df, passengers(spark), 100), "passenger_id")
-    assert got == [(1, 4, "John", "Doe"), (2, 1, "Jane", "Smith")]
+def test_frequent_flyers_tie_goes_to_the_smaller_id(spark):
+    df = legs(spark, "8+2+1 70 no dk 2019-07-03", "8+2+1 71 dk no 2019-07-09", "8 72 no se 2019-08-01")
+    got = rows(activity.frequent_flyers(df, passengers(spark), 2))
+    assert got == [(1, 2, "Ada", "Berg")]
 
 
-def test_longest_run(spark):
+def test_longest_run_is_interrupted(spark):
     df = legs(
         spark,
-        "1 101 uk fr 2024-01-01",
-        "1 102 fr gr 2024-01-02",
-        "1 103 gr sp 2024-01-03",
-        "1 104 sp gr 2024-01-04",
+        "6 80 no dk 2019-05-01",
+        "6 81 dk uk 2019-05-04",
+        "6 82 uk nl 2019-05-06",
+        "6 83 nl be 2019-05-08",
+        "6 84 be lu 2019-05-09",
+        "6 85 lu nl 2019-05-12",
     )
-    assert rows(runs.longest_run(df)) == [(1, 3)]
+    # no, dk before the visit to uk; nl, be, lu after it.
+    assert rows(runs.longest_run(df)) == [(6, 3)]
 
 
-def test_flights_together(spark):
-    df = legs(
-        spark,
-        "1+2+3 1 sp fr 2021-01-15",
-        "1+2+3 2 sp uk 2021-01-20",
-        "1+2 3 sp it 2021-02-10",
-        "1+2 4 sp it 2021-02-10",
-        "3 10 sp it 2021-04-15",
-    )
-    assert rows(companions.flights_together(df, 3)) == [(1, 2, 4)]
+def test_pair_on_the_threshold_is_left_out(spark):
+    df = legs(spark, "4+7+9 90 pt es 2019-03-01", "9+4 91 es pt 2019-03-05", "7+4 92 pt ie 2019-03-09",
+              "4+9 93 ie pt 2019-04-02")
+    assert rows(companions.flights_together(df, 2)) == [(4, 9, 3)]
 
 
-def test_flights_together_in_range(spark):
-    df = legs(
-        spark,
-        "1+2+3 1 sp fr 2021-01-15",
-        "1+2+3 2 sp uk 2021-01-20",
-        "1+2 3 sp it 2021-01-30",
-        "1+2 4 sp it 2021-01-31",
-        "3 10 sp it 2021-04-15",
-    )
-    got = rows(companions.flights_together_in_range(df, 3, "2021-01-01", "2021-02-01"))
-    assert got == [(1, 2, 4, D("2021-01-15"), D("2021-01-31"))]
+def test_pairs_in_range_ignore_flights_outside(spark):
+    df = legs(spark, "4+9 90 pt es 2019-02-28", "9+4 91 es pt 2019-03-05", "7+4+9 92 pt ie 2019-03-09",
+              "4+7 93 ie pt 2019-04-02")
+    got = rows(companions.flights_together_in_range(df, 1, "2019-03-01", "2019-03-31"))
+    assert got == [(4, 9, 2, D("2019-03-05"), D("2019-03-09"))]
 
 
 def test_legs_not_flights_and_years_merge(spark):
@@ -76,19 +59,19 @@ def test_null_flight_and_null_date_buckets(spark):
 
 def test_unknown_passenger_uses_a_place(spark):
     df = legs(spark, "1+2+9 1 de pl 2020-03-01", "9 2 pl de 2020-03-02")
-    assert rows(activity.frequent_flyers(df, passengers(spark), 2)) == [(1, 1, "John", "Doe")]
+    assert rows(activity.frequent_flyers(df, passengers(spark), 2)) == [(1, 1, "Ada", "Berg")]
 
 
 def test_null_passenger_uses_no_place(spark):
     df = legs(spark, "-+-+2 1 de pl 2020-03-01")
-    assert rows(activity.frequent_flyers(df, passengers(spark), 1)) == [(2, 1, "Jane", "Smith")]
+    assert rows(activity.frequent_flyers(df, passengers(spark), 1)) == [(2, 1, "Bo", "Lind")]
 
 
 def test_repeated_passenger_rows_multiply(spark):
     df = legs(spark, "1 1 de pl 2020-03-01")
-    people = passengers(spark, [(1, "John", "Doe"), (1, "John", "Roe"), (None, "X", "Y")])
+    people = passengers(spark, [(1, "Ada", "Berg"), (1, "Ada", "Holm"), (None, "X", "Y")])
     got = rows(activity.frequent_flyers(df, people, 5), "last_name")
-    assert got == [(1, 1, "John", "Doe"), (1, 1, "John", "Roe")]
+    assert got == [(1, 1, "Ada", "Berg"), (1, 1, "Ada", "Holm")]
 
 
 def test_avoided_legs_add_nothing(spark):
