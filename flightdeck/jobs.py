@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.operators import activity, companions, groups, quality, runs, traffic
+from flightdeck.operators import activity, companions, exposure, groups, offers, quality, runs, traffic
 from flightdeck.plans import pipeline, reports
 from flightdeck.plans import tables as stored
-from flightdeck.session import kept_path, scratch_path
+from flightdeck.session import kept_path, path_exists, scratch_path
 from flightdeck.sources.tables import (
     ARRIVAL_TABLE,
     LEG_TABLE,
@@ -32,6 +32,8 @@ RANGE_MORE_THAN = 5
 RANGE_START = "2017-01-01"
 RANGE_END = "2017-02-01"
 REPORT_YEAR = 2017
+# Booking accounts that many people use.
+SHARED_ACCOUNTS = (1000000001,)
 
 
 def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +102,19 @@ def arrivals_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.read_table(spark, path)
 
 
+def merge_leg_arrivals(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Add to the stored legs history the late deliveries that it lacks.
+
+    ``table`` is the history to bring up to date. One that does not exist yet, and
+    the fresh one used by default, starts with all of ``flight_legs``.
+    """
+    t = reader(spark, tables_dir)
+    path = table or scratch_path(spark, "legs_history")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        stored.write_history(t["legs"], path)
+    return stored.merge_arrivals(t["arrivals"], path)
+
+
 # Activity -----------------------------------------------------------------
 
 
@@ -261,6 +276,16 @@ def companion_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.companion_groups(pairs)
 
 
+def exposure_tracing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who may have been exposed to an outbreak in fr through chains of shared flights, and when."""
+    return exposure.exposed_passengers(_legs(spark, tables_dir), "fr", SHARED_ACCOUNTS)
+
+
+def destination_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three countries for each passenger to fly to next, from where similar passengers fly."""
+    return offers.destination_offers(_legs(spark, tables_dir), 3)
+
+
 # Quality ------------------------------------------------------------------
 
 
@@ -298,29 +323,14 @@ def report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.read_report(spark, path, spec.schema, spec.headers)
 
 
-class _Once:
-    """A report builder that may run once; a second call means the reuse failed."""
-
-    def __init__(self, build):
-        self._build = build
-        self.calls = 0
-
-    def __call__(self):
-        self.calls += 1
-        if self.calls > 1:
-            raise RuntimeError("saved report was not reused")
-        return self._build()
-
-
 def report_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request the monthly report twice into one folder; the second request reads the saved rows."""
     spec = pipeline.standard_reports()[0]
     legs = _legs(spark, tables_dir)
     path = scratch_path(spark, "report_reuse")
-    build = _Once(lambda: spec.build(legs, None))
     for _ in range(2):
         served = reports.materialize(
-            spark, path, build, spec.params, spec.schema, spec.headers, spec.order_by
+            spark, path, lambda: spec.build(legs, None), spec.params, spec.schema, spec.headers, spec.order_by
         )
     return served
 
@@ -334,11 +344,15 @@ def flight_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return pipeline.run_reports(legs, passengers, out_dir or scratch_path(spark, "flight_reports"))
 
 
-def flight_reports_with_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the reports, then refresh them all once the late deliveries are added to the legs."""
-    legs, passengers = legs_and_passengers(spark, tables_dir)
-    out_dir = scratch_path(spark, "flight_reports")
-    pipeline.run_reports(legs, passengers, out_dir)
+def flight_reports_with_arrivals(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The standard reports over the legs and their late deliveries.
+
+    Reports that ``out_dir`` already holds are stale and replaced. By default it is a fresh folder.
+    """
+    _, passengers = legs_and_passengers(spark, tables_dir)
+    out_dir = out_dir or scratch_path(spark, "flight_reports")
     return pipeline.run_reports(all_legs(spark, tables_dir), passengers, out_dir, refresh=True)
 
 

@@ -102,30 +102,32 @@ def top_passengers(scores: DataFrame, measure: str, k: int) -> DataFrame:
     return scores.orderBy(F.col(measure).desc(), F.col("passenger_id").asc()).limit(k)
 
 
-def with_names(top: DataFrame, passengers: DataFrame) -> DataFrame:
+def with_names(top: DataFrame, passengers: DataFrame, keep_extra: bool = False) -> DataFrame:
     """Attach first and last names: one row per matching passengers row.
 
-    A repeated id in ``passengers`` repeats the row, an absent id drops it.
+    A repeated id in ``passengers`` repeats the row, an absent id drops it. With
+    ``keep_extra`` all further columns of ``passengers`` follow the names.
     ``top`` holds a bounded number of rows (a top-k), so it is broadcast and
     the passenger table is streamed without a shuffle.
     """
-    names = passengers.where(F.col("passenger_id").isNotNull()).select(
-        "passenger_id", "first_name", "last_name"
-    )
+    names = passengers.where(F.col("passenger_id").isNotNull())
+    if not keep_extra:
+        names = names.select("passenger_id", "first_name", "last_name")
     return F.broadcast(top).join(names, "passenger_id", "inner")
 
 
-def frequent_flyers(legs: DataFrame, passengers: DataFrame, k: int = 100) -> DataFrame:
+def frequent_flyers(
+    legs: DataFrame, passengers: DataFrame, k: int = 100, keep_extra: bool = False
+) -> DataFrame:
     """The ``k`` passengers with the most legs, then their names.
 
     The cut is taken before the names are joined: an id missing from the
     passenger table uses a place and is not replaced. Columns: passenger_id,
-    num_flights, first_name, last_name.
+    num_flights, first_name, last_name and, with ``keep_extra``, all further
+    columns of ``passengers``.
     """
     top = top_passengers(legs_per_passenger(legs), "num_flights", k)
-    return with_names(top, passengers).select(
-        "passenger_id", "num_flights", "first_name", "last_name"
-    )
+    return with_names(top, passengers, keep_extra)
 
 
 def in_date_range(legs: DataFrame, start: str, end: str) -> DataFrame:

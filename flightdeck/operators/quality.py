@@ -144,7 +144,7 @@ def flight_date_conflicts(legs: DataFrame) -> DataFrame:
         per_version.groupBy("flight_id")
         .agg(
             F.count_distinct("flight_date").alias("num_dates"),
-            F.size(F.collect_set(route)).cast("long").alias("num_routes"),
+            F.count_distinct(route).alias("num_routes"),
             F.sum("n").alias("num_legs"),
             F.min("flight_date").alias("first_date"),
             F.max("flight_date").alias("last_date"),

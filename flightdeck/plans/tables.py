@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightdeck.session import shuffle_parallelism
+from flightdeck.sources.tables import LEG_COLUMNS
 
 
 def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
@@ -13,7 +15,7 @@ def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None
     With ``sort_by`` the rows are hash-partitioned on those columns to the
     session's shuffle parallelism and sorted within each file, so row groups
     cover narrow key ranges and Parquet min/max statistics skip them on
-    filters. Hashing needs no sampling pass and spreads a hot key value.
+    filters. Hashing needs no sampling pass; rows with equal values share a file.
     """
     if sort_by:
         parts = shuffle_parallelism(df.sparkSession)
@@ -50,3 +52,36 @@ def leg_union(*tables: DataFrame) -> DataFrame:
         out = out.unionByName(t.select(*cols))
     return out
 
+
+
+def write_history(legs: DataFrame, path: str) -> None:
+    """Write typed legs as a history table that :func:`merge_arrivals` can bring up to date."""
+    history = legs.select(
+        *LEG_COLUMNS.values(),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.lit(False).alias("added"),
+    )
+    write_table(history, path)
+
+
+def merge_arrivals(arrivals: DataFrame, path: str) -> DataFrame:
+    """Add the delivered legs that the history table at ``path`` lacks; return it read back.
+
+    Legs are equal in the five typed values, a null equal to a null. Repeated
+    deliveries add one row with their first ``received_at``. Rows are only
+    appended, so a second run with the same deliveries, or one after a run that
+    stopped part way, adds just what is still missing.
+    """
+    spark = arrivals.sparkSession
+    keys = list(LEG_COLUMNS.values())
+    held = read_table(spark, path).select(*keys, "received_at", F.lit(True).alias("held"))
+    missing = (
+        arrivals.select(*keys, "received_at", F.lit(False).alias("held"))
+        .unionByName(held)
+        .groupBy(*keys)
+        .agg(F.min("received_at").alias("received_at"), F.max("held").alias("held"))
+        .where("not held")
+        .select(*keys, "received_at", F.lit(True).alias("added"))
+    )
+    missing.write.mode("append").parquet(path)
+    return read_table(spark, path)

@@ -161,7 +161,10 @@ def typed_legs(raw: DataFrame, table: str = LEG_TABLE, keep_extra: bool = True)
 def typed_passengers(
     raw: DataFrame, table: str = PASSENGER_TABLE, keep_extra: bool = False
 ) -> DataFrame:
-    """Validate a raw passenger table and convert it to the typed passenger schema."""
+    """Validate a raw passenger table and convert it to the typed passenger schema.
+
+    With ``keep_extra`` the further columns follow unchanged, under their own names.
+    """
     require_columns(raw, PASSENGER_COLUMNS, PASSENGER_ID_COLUMNS, table)
     types = {f.name: f.dataType for f in raw.schema.fields}
     cols = [
@@ -170,9 +173,7 @@ def typed_passengers(
         blank_to_null(_raw(raw, "lastName")).alias("last_name"),
     ]
     if keep_extra:
-        cols += [
-            _raw(raw, n).alias(_snake(n)) for n in raw.columns if n not in PASSENGER_COLUMNS
-        ]
+        cols += [_raw(raw, n) for n in raw.columns if n not in PASSENGER_COLUMNS]
     return raw.select(*cols)
 
 
