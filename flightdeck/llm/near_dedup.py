@@ -5,10 +5,10 @@ keeps its smallest hash. An empty bin takes the value of the first filled one in
 a fixed random order of its own, so two similar texts fill it alike (optimal
 densification). Bands of bins are buckets: similar texts share some.
 
-Texts with equal shingle sets count once. In each bucket, every document is
-compared with two of its members only, the first and the last id, so a bucket of
-any size gives no more than two pairs for each document. The pairs are confirmed
-on the full shingle sets, and linked documents form components.
+Texts with equal shingle sets count once. In each bucket, all documents are first
+compared with two centers, so a large group of copies needs few pairs. The pairs
+are confirmed on the full shingle sets, and linked documents form components. In
+a bucket that still spans several components, all pairs across them are compared.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from flightdeck.session import Scratch
 # A pair of similarity 0.8 shares no band once in 300,000 times.
 BANDS, ROWS = 42, 6
 _BINS = BANDS * ROWS
+_PARITY_BITS = 2048
+BLOCK = 512  # documents of a bucket that are compared with as many others at once, about
 _REMEMBERED_WORDS = 300_000
 _words: dict[bytes, int] = {}
 
@@ -80,47 +83,100 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     return _mixed((values.reshape(BANDS, ROWS) * factors).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """A bit for each of many bins: whether the number of shingles in it is odd."""
+    bins = (shingles & np.uint64(_PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(bins, minlength=_PARITY_BITS) & 1 == 1).tobytes()
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    @F.pandas_udf("n_shingles long, digest binary, bands array<long>")
+    @F.pandas_udf("n_shingles long, digest binary, bands array<long>, parity binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             own = shingle_set(text, words)
             digest = xxhash.xxh3_128_digest(own.tobytes())
-            rows.append((len(own), digest, bands(own) if len(own) else None))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"])
+            rows.append((len(own), digest, bands(own) if len(own) else None, parity(own)))
+        return pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "parity"])
 
     return docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
-def _candidates(distinct: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """Pairs of each document with the two centers of its buckets, if their sizes allow a link."""
-    members = distinct.select(
-        F.explode("bands").alias("band"), F.struct("doc_id", "n_shingles").alias("doc")
-    )
-    centers = members.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    centers = scratch.store(centers.where("low.doc_id < high.doc_id"), "centers")
-    pairs = members.join(centers, "band").select(
-        "doc", F.explode(F.array("low", "high")).alias("center")
+def _members(distinct: DataFrame, scratch: Scratch) -> DataFrame:
+    """The documents of each bucket that has several, with the bucket's size and two centers.
+
+    The centers are the smallest id and the document whose buckets are the largest in
+    total, which is the likely original of a group of copies.
+    """
+    members = distinct.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
+    sizes = scratch.store(sizes.where("size > 1"), "sizes")
+    shared = scratch.store(members.join(sizes.hint("merge"), "band"), "shared")
+    reach = shared.groupBy("doc_id").agg(F.sum("size").alias("reach"))
+    doc = F.struct("doc_id", "n_shingles")
+    centers = (
+        shared.join(reach.hint("merge"), "doc_id")
+        .groupBy("band")
+        .agg(F.min(doc).alias("low"), F.max(F.struct("reach", doc.alias("doc")))["doc"].alias("widest"))
     )
-    sizes = [F.col("doc.n_shingles"), F.col("center.n_shingles")]
+    return shared.join(scratch.store(centers, "centers").hint("merge"), "band")
+
+
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each document with the two centers of its buckets, if their sizes allow a link."""
+    pairs = members.select("doc_id", "n_shingles", F.explode(F.array("low", "widest")).alias("center"))
+    sizes = [F.col("n_shingles"), F.col("center.n_shingles")]
     return (
-        pairs.where(F.col("doc.doc_id") != F.col("center.doc_id"))
+        pairs.where(F.col("doc_id") != F.col("center.doc_id"))
         .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        .select(
-            F.least("doc.doc_id", "center.doc_id").alias("a"),
-            F.greatest("doc.doc_id", "center.doc_id").alias("b"),
-        )
+        .select(F.least("doc_id", "center.doc_id").alias("a"), F.greatest("doc_id", "center.doc_id").alias("b"))
         .distinct()
     )
 
 
-def _links(pairs: DataFrame, docs: DataFrame, scratch: Scratch, words: int, percent: int) -> DataFrame:
+def _across(members: DataFrame, components: DataFrame, sketches: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """All pairs of a bucket that lie in different components and may be similar enough.
+
+    Each shingle that only one of two texts has changes one bit of parity at most, so
+    pairs that differ in too many bits are left out without a loss.
+    """
+    components = components.withColumnRenamed("vertex", "doc_id").hint("merge")
+    members = members.select("band", "size", "doc_id").join(components, "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    members = scratch.store(members, "members")
+    several = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    several = scratch.store(several.where("low < high").select("band"), "several")
+    blocks = F.ceil(F.col("size") / BLOCK)
+    sides = (
+        members.join(several.hint("merge"), "band", "left_semi")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        .join(sketches.select("doc_id", "n_shingles", "parity").hint("merge"), "doc_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .withColumn("first", F.least("block", "other"))
+        .withColumn("second", F.greatest("block", "other"))
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, sizes, labels, block, first, second = (
+            group[name].to_numpy() for name in ("doc_id", "n_shingles", "component", "block", "first", "second")
+        )
+        parity = np.frombuffer(b"".join(group["parity"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        right = np.flatnonzero(block == second[0])
+        found: tuple[list, list] = ([], [])
+        for i in np.flatnonzero(block == first[0]):
+            apart = right[labels[right] != labels[i]]
+            total = sizes[apart] + sizes[i]
+            bits = np.bitwise_count(parity[apart] ^ parity[i]).sum(axis=1, dtype=np.int64)
+            near = apart[bits * (100 + percent) <= total * (100 - percent)]
+            found[0].extend(np.minimum(ids[near], ids[i]).tolist())
+            found[1].extend(np.maximum(ids[near], ids[i]).tolist())
+        return pa.table([pa.array(column, pa.int64()) for column in found], ["a", "b"])
+
+    return sides.groupBy("band", "first", "second").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids grow with the corpus, so they are merged at every size, never broadcast.
-    texts = docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "left_semi")
-    texts = scratch.store(texts, "texts")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -141,6 +197,23 @@ def _links(pairs: DataFrame, docs: DataFrame, scratch: Scratch, words: int, perc
     )
 
 
+def _components(distinct: DataFrame, docs: DataFrame, scratch: Scratch, words: int, percent: int) -> DataFrame:
+    """Columns vertex and component, for the documents that have a link."""
+    members = scratch.store(_members(distinct, scratch), "centered")
+    # The ids grow with the corpus, so they are merged at every size, never broadcast.
+    involved = members.select("doc_id").distinct().hint("merge")
+    texts = scratch.store(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "texts")
+    pairs = scratch.store(_candidates(members, percent), "pairs")
+    links = _links(pairs, texts, words, percent)
+    components = scratch.store(connected_components(links, "a", "b"), "components")
+    pairs = scratch.store(_across(members, components, distinct, scratch, percent), "pairs-across")
+    links = scratch.store(_links(pairs, texts, words, percent), "links-across")
+    if links.isEmpty():
+        return components
+    known = components.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
+    return scratch.store(connected_components(links.unionByName(known), "a", "b"), "components-across")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of at least ``percent``.
 
@@ -155,9 +228,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     firsts = scratch.store(worded.groupBy("digest").agg(F.min("doc_id").alias("first")), "firsts")
     first_ids = firsts.select(F.col("first").alias("doc_id"))
     distinct = worded.join(first_ids.hint("merge"), "doc_id", "left_semi")
-    pairs = scratch.store(_candidates(distinct, scratch, percent), "pairs")
-    links = _links(pairs, docs, scratch, words, percent)
-    components = scratch.store(connected_components(links, "a", "b"), "components")
+    components = _components(distinct, docs, scratch, words, percent)
     return (
         sketches.join(firsts, "digest", "left")
         .withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")))

@@ -38,6 +38,18 @@ def test_near_duplicates_equal_brute_force(documents, words):
     }
 
 
+@pytest.mark.parametrize("block", [64, 512])
+def test_edited_copies_of_one_original_are_one_group(documents, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rnd, original = random.Random(3), made_up_words(3, 100)
+    rows = [(400, " ".join(original))]
+    for n in [*range(400), *range(401, 800)]:
+        changed = set(rnd.sample(range(100), 5))
+        rows.append((n, " ".join(f"{w}{n}" if i in changed else w for i, w in enumerate(original))))
+    got = near_dedup.near_duplicates(documents(*rows), words=2).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 800
+
+
 def test_near_duplicates_of_odd_rows(documents):
     same = "a b c d e f g"
     got = near_dedup.near_duplicates(documents((None, same), (4, same), (4, same), (2, same))).collect()
