@@ -3,7 +3,8 @@
 Only words of the benchmark matter, so each document is first reduced to its
 sequence of those. Passages of that sequence are TF-IDF vectors, and a
 randomised singular value decomposition over all of them, with the items among
-the rows, gives the latent space. Passages near an item there are candidates.
+the rows, gives the latent space. Passages near an item there are candidates. A
+passage holds little of a long item, so those are also searched by their parts.
 
 A candidate is confirmed by the longest common subsequence of its words with the
 item's. One that keeps nearly all words is a copy. One that keeps fewer is a
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.session import Scratch
 
-ITEMS = 256  # of a block
+ITEMS = 256  # of a block, long ones counted by their parts
 CORPUS_DIMENSIONS = 32  # of the latent space, besides those that the items need
 PASSAGE = 32  # benchmark words of a passage; the next one starts after half of them
 LEAST_COSINE = 0.25
@@ -58,6 +58,26 @@ def common_subsequence(item: list[int], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _parts(item: list) -> list[list]:
+    """What an item is searched by: itself and, if a passage holds less than half, its parts."""
+    if len(item) <= 2 * PASSAGE:
+        return [item]
+    return [item, *(item[at : at + PASSAGE] for at in range(0, len(item), PASSAGE))]
+
+
+def _blocks(items: Iterable[tuple[int, list[bytes]]]) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """Items in blocks that have about ``ITEMS`` parts."""
+    block, parts = [], 0
+    for item in items:
+        block.append(item)
+        parts += len(_parts(item[1]))
+        if parts >= ITEMS:
+            yield block
+            block, parts = [], 0
+    if block:
+        yield block
+
+
 def _sums(vectors: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     """Sums of the vectors of each group; the groups are in ascending order."""
     sums = np.zeros((count, vectors.shape[1]), vectors.dtype)
@@ -73,8 +93,9 @@ class LatentItems:
     items: list[list[int]]
     weights: np.ndarray  # inverse document frequency of each term
     basis: np.ndarray  # term by latent dimension, weighted
-    vectors: np.ndarray  # item by latent dimension, of length 1
-    lengths: np.ndarray  # of the items' vectors before that
+    owners: list[int]  # the item of each part
+    vectors: np.ndarray  # part by latent dimension, of length 1
+    lengths: np.ndarray  # of the parts' vectors before that
 
     def hits(self, doc_id: int | None, terms: np.ndarray) -> list[tuple]:
         """Confirmed items of one document, each with its best passage."""
@@ -82,16 +103,17 @@ class LatentItems:
         weighty = np.flatnonzero(self.weights[terms])
         latent = _sums(self.basis[terms[weighty]], weighty // (PASSAGE // 2), halves)
         latent[:-1] += latent[1:]  # a passage is one half and the next
-        near: dict[int, list[tuple[int, float]]] = {}
+        near: dict[int, dict[int, float]] = {}
         products = latent @ self.vectors.T
         cosines = products / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         likely = (cosines >= LEAST_COSINE) & (products >= LEAST_HELD * self.lengths)
-        for at, i in np.argwhere(likely).tolist():
-            near.setdefault(i, []).append((at, float(cosines[at, i])))
+        for at, part in np.argwhere(likely).tolist():
+            passages = near.setdefault(self.owners[part], {})
+            passages[at] = max(passages.get(at, 0.0), float(cosines[at, part]))
         found = []
         for i, passages in near.items():
             item, best = self.items[i], None
-            for at, cosine in passages:
+            for at, cosine in passages.items():
                 start = at * (PASSAGE // 2)
                 around = terms[max(0, start - len(item)) : start + PASSAGE + len(item)].tolist()
                 if sum(map(set(around).__contains__, item)) < PARAPHRASED * len(item):
@@ -194,9 +216,10 @@ def _latent_items(encoded: DataFrame, ids: list[int], items: list[list[int]], te
         if np.count_nonzero(~common[item]) < LEAST_RARE:
             common[item] = False
     weights[common] = 0
-    rows = np.zeros((len(items), terms))
-    for row, item in zip(rows, items):
-        np.add.at(row, item, 1)
+    parts = [(owner, part) for owner, item in enumerate(items) for part in _parts(item)]
+    rows = np.zeros((len(parts), terms))
+    for row, (_, part) in zip(rows, parts):
+        np.add.at(row, part, 1)
     rows *= weights
     lengths = np.maximum(np.linalg.norm(rows, axis=1), 1e-9).astype(np.float32)
     rows /= lengths[:, None]
@@ -209,7 +232,8 @@ def _latent_items(encoded: DataFrame, ids: list[int], items: list[list[int]], te
     vectors = rows @ basis
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     latent = (weights[:, None] * basis).astype(np.float32)
-    return LatentItems(ids, items, weights, latent, vectors.astype(np.float32), lengths)
+    owners = [owner for owner, _ in parts]
+    return LatentItems(ids, items, weights, latent, owners, vectors.astype(np.float32), lengths)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -225,7 +249,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
     split = ((row.item_id, _split(row.text)) for row in rows)
     split = (item for item in split if item[1])
-    while block := list(islice(split, ITEMS)):
+    for block in _blocks(split):
         known = {word: i for i, word in enumerate(sorted({w for _, words in block for w in words}))}
         encoded = Scratch(spark, "decontamination").store(_encoded(docs, known), "terms")
         items = [[known[word] for word in words] for _, words in block]

@@ -84,6 +84,14 @@ def test_leaks_and_paraphrases(spark, documents):
     assert decontamination.leaked_items(documents(*rows), benchmark.limit(0)).collect() == []
 
 
+def test_a_copy_of_a_long_item_is_found(spark, documents):
+    filler, item = made_up_words(1, 3000), made_up_words(2, 300, "bcdfgaeo")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = [(n, " ".join(filler[: 40 * n] + item + filler[40 * n :])) for n in range(5)]
+    got = decontamination.leaked_items(documents(*rows, (9, " ".join(filler))), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.overlap) for r in got} == {(n, 1, 1.0) for n in range(5)}
+
+
 def test_common_subsequence_equals_the_table_method():
     rnd = random.Random(2)
     for _ in range(200):
