@@ -5,6 +5,10 @@ two small codebooks give many cells. A query goes through the cells from the
 nearest on, by the sum of both halves, until they hold enough entries, and its
 exact products with these entries decide.
 
+Long vectors have large products but lie far away. For the cells, each half of an
+entry therefore has one more coordinate, which makes all of them equally long, and
+a query has a 0 there: the nearest are then those with the largest products.
+
 Cells are put on shelves of bounded size, and a cell that is larger than a shelf
 is split by the hash of the id. A task compares the entries of one shelf with a
 block of the queries that visit it.
@@ -48,21 +52,31 @@ def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return (points @ centers.T - (centers**2).sum(axis=1) / 2).argmax(axis=1)
 
 
+def _halves(vectors: np.ndarray, longest: tuple[float, float]) -> list[np.ndarray]:
+    """Both halves of the vectors, each with a coordinate that makes them equally long."""
+    half = vectors.shape[1] // 2
+    return [
+        np.column_stack([part, np.sqrt(np.maximum(most - (part**2).sum(axis=1), 0))])
+        for part, most in zip((vectors[:, :half], vectors[:, half:]), longest)
+    ]
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     left: np.ndarray
     right: np.ndarray
+    longest: tuple[float, float]  # largest squared length of each half
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        half = self.left.shape[1]
-        first, second = _nearest(vectors[:, :half], self.left), _nearest(vectors[:, half:], self.right)
+        left, right = _halves(vectors, self.longest)
+        first, second = _nearest(left, self.left), _nearest(right, self.right)
         return first * len(self.right) + second
 
     def visit(self, query: np.ndarray, sizes: np.ndarray, enough: float) -> list[int]:
         """The nearest cells that together hold at least ``enough`` entries."""
-        half = self.left.shape[1]
+        half = self.left.shape[1] - 1
         near = [
-            (centers**2).sum(axis=1) / 2 - centers @ part
+            (centers**2).sum(axis=1) / 2 - centers[:, :-1] @ part
             for centers, part in ((self.left, query[:half]), (self.right, query[half:]))
         ]
         orders = [np.argsort(distance, kind="stable").tolist() for distance in near]
@@ -129,7 +143,11 @@ def nearest_vectors(entries: DataFrame, queries: DataFrame, k: int = 20) -> Data
         return empty.select("query_id", "rank", "vec_id", "score")
     points = _vectors(sample["embedding"])
     half = points.shape[1] // 2
-    index = MultiIndex(_codebook(points[:, :half], CENTROIDS), _codebook(points[:, half:], CENTROIDS))
+    squares = F.transform("embedding", lambda x: x.cast("double") * x.cast("double"))
+    summed = lambda part: F.aggregate(part, F.lit(0.0), lambda total, x: total + x)
+    parts = F.slice(squares, 1, half), F.slice(squares, half + 1, points.shape[1] - half)
+    longest = tuple(entries.agg(*(F.max(summed(part)) for part in parts)).first())
+    index = MultiIndex(*(_codebook(part, CENTROIDS) for part in _halves(points, longest)), longest)
 
     @F.pandas_udf("long")
     def cell_of(vectors: pd.Series) -> pd.Series:

@@ -127,8 +127,10 @@ def test_nearest_vectors(spark, monkeypatch):
     assert vector_search.nearest_vectors(table.limit(0), table, 5).collect() == []
 
 
-def test_index_finds_nine_in_ten_while_it_visits_half(spark):
+@pytest.mark.parametrize("spread", [0, 1])
+def test_index_finds_nine_in_ten_while_it_visits_half(spark, spread):
     data = np.random.default_rng(4).normal(size=(12_000, 32)).astype(np.float32)
+    data *= np.random.default_rng(5).lognormal(0, spread, (12_000, 1)).astype(np.float32)
     table = vectors(spark, [(i, v.tolist(), "x") for i, v in enumerate(data)])
     got = vector_search.nearest_vectors(table, table.where("vec_id % 400 = 0"), 20).collect()
     scores = data[::400].astype(float) @ data.T
