@@ -72,6 +72,12 @@ def test_offers_are_new_countries_of_similar_passengers(spark):
     assert got == [(2, 1, "fi", round(1 / 3**0.5 + 1 / 2**0.5, 6)), (3, 1, "se", round(2 / 6**0.5, 6))]
 
 
+def test_every_country_is_scored(spark):
+    trips = [f"1+2 {n} no c{n:02} 2019-01-01" for n in range(30)]
+    got = rows(offers.destination_offers(legs(spark, *trips, "1 30 no zz 2019-01-02")), "passenger_id")
+    assert got == [(2, 1, "zz", round(30 * round(1 / 2**0.5, 6), 6))]
+
+
 def test_merge_adds_only_missing_legs_once(spark, tmp_path):
     path = str(tmp_path / "history")
     tables.write_history(legs(spark, "1+1 1 no dk 2019-01-01", "2 - no - -"), path)
