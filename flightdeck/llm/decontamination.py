@@ -119,11 +119,13 @@ class LatentItems:
                 if sum(map(set(around).__contains__, item)) < PARAPHRASED * len(item):
                     continue  # no subsequence can be long enough
                 overlap = common_subsequence(item, around) / len(item)
-                if overlap >= PARAPHRASED and (best is None or overlap > best[3]):
-                    answer = item[-ANSWER:]
-                    answered = common_subsequence(answer, around) == len(answer)
+                if overlap < PARAPHRASED or best and overlap <= best[3]:
+                    continue
+                answer = item[-ANSWER:]
+                answered = common_subsequence(answer, around) == len(answer)
+                if overlap >= COPIED or answered:
                     best = (doc_id, self.ids[i], cosine, overlap, answered)
-            if best and (best[3] >= COPIED or best[4]):
+            if best:
                 found.append(best)
         return found
 

@@ -92,6 +92,14 @@ def test_a_copy_of_a_long_item_is_found(spark, documents):
     assert {(r.doc_id, r.item_id, r.overlap) for r in got} == {(n, 1, 1.0) for n in range(5)}
 
 
+def test_a_paraphrase_counts_beside_a_longer_quote_without_the_answer(spark, documents):
+    item, other = made_up_words(2, 40, "bcdfgaeo"), made_up_words(3, 20)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other))], "item_id long, text string")
+    text = " ".join(item[:30] + other * 15 + item[14:])
+    got = decontamination.leaked_items(documents((1, text), (2, " ".join(item[:30]))), benchmark).collect()
+    assert [(r.doc_id, r.overlap, r.answered) for r in got if r.item_id == 1] == [(1, 0.65, True)]
+
+
 def test_common_subsequence_equals_the_table_method():
     rnd = random.Random(2)
     for _ in range(200):
