@@ -14,10 +14,12 @@ from flightdeck.llm import (
     packing,
     quality,
     sharding,
+    substring_dedup,
     token_files,
     token_totals,
     vector_search,
     warc,
+    whitening,
 )
 from flightdeck.session import Scratch, scratch_path
 from flightdeck.sources.tables import table_path
@@ -121,3 +123,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat benchmark items, word for word or paraphrased."""
     docs, benchmark = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return decontamination.leaked_items(docs, benchmark)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words that the corpus holds earlier."""
+    kept = substring_dedup.without_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along their first 16 principal components, scaled to variance one."""
+    return whitening.whitened_embeddings(_table(spark, tables_dir, "embeddings"))
