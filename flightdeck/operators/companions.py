@@ -150,6 +150,10 @@ def co_travel_pairs(
     values = [F.min("seat_day").alias(name) for name in carry]
     counts = _block_counts(seat_rows, event, block_size, *values)
     placed = _place_in_blocks(seat_rows, counts, event)
+    if with_day:
+        # Always true: a flight's day is its smallest. As every part then needs the
+        # seat's day, Spark builds the seats once and shares their shuffle.
+        placed = placed.where(F.coalesce(F.col("seat_day") >= F.col("flight_day"), F.lit(True)))
     left = placed.select(
         *event,
         *carry,
