@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm import (
+    alignment,
     decontamination,
     language_id,
     near_dedup,
@@ -134,3 +135,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All embeddings along their first 16 principal components, scaled to variance one."""
     return whitening.whitened_embeddings(_table(spark, tables_dir, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    links = alignment.tokenizer_links(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return links.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared"
+    )
