@@ -38,7 +38,7 @@ _NO_ID = -(2**63)  # stands for a null id, before all others
 
 PLACE = ["doc", "version", "start"]
 REPEAT = [*PLACE, "suffixes"]
-_REPEATS = "doc long, version long, start int, suffixes int"
+_REPEATS = "doc long, version int, start int, suffixes int"
 
 
 def _classes(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
@@ -189,7 +189,7 @@ def _tree_repeats(group: pa.Table, width: int) -> pa.Table:
 def _keyed(docs: DataFrame) -> DataFrame:
     """The order of the documents: a null id comes first, and texts with equal ids go by a hash."""
     doc = F.coalesce("doc_id", F.lit(_NO_ID).cast("long")).alias("doc")
-    return docs.select("doc_id", "text", doc, F.xxhash64("text").alias("version"))
+    return docs.select("doc_id", "text", doc, F.hash("text").alias("version"))
 
 
 def repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
@@ -206,11 +206,11 @@ def repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     sent = classes.agg(F.sum("pieces")).first()[0] or 0
     trees = max(shuffle_parallelism(docs.sparkSession), -(-sent // TREE_PIECES))
     shared = pieces.join(classes.drop("pieces").hint("merge"), "prefix")
-    return (
-        _sent(docs, shared, trees, width)
-        .groupBy("tree")
-        .applyInArrow(lambda group: _tree_repeats(group, width), _REPEATS)
-    )
+    sent = _sent(docs, shared, trees, width).groupBy("tree")
+    # Stored, so that the texts sent to the trees can go before the result is put together.
+    repeats = scratch.store(sent.applyInArrow(lambda group: _tree_repeats(group, width), _REPEATS), "repeats")
+    scratch.remove("pieces")
+    return repeats
 
 
 def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
