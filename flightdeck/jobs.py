@@ -12,12 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.operators import activity, companions, exposure, groups, offers, quality, runs, traffic
-from flightdeck.plans import pipeline, reports
+from flightdeck.operators import (
+    activity,
+    circles,
+    cleaning,
+    companions,
+    exposure,
+    groups,
+    itineraries,
+    matches,
+    offers,
+    quality,
+    runs,
+    seasons,
+    traffic,
+    travellers,
+)
+from flightdeck.plans import passenger_table, pipeline, reports
 from flightdeck.plans import tables as stored
 from flightdeck.session import kept_path, path_exists, scratch_path
 from flightdeck.sources.tables import (
     ARRIVAL_TABLE,
+    LEG_COLUMNS,
     LEG_TABLE,
     read_raw,
     reader,
@@ -115,6 +131,40 @@ def merge_leg_arrivals(spark: SparkSession, tables_dir: str, table: str | None =
     return stored.merge_arrivals(t["arrivals"], path)
 
 
+def legs_by_passenger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the legs by passenger and fetch the histories of those in the late deliveries."""
+    t = reader(spark, tables_dir)
+    path = kept_path(spark, "legs_by_passenger", tables_dir)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    passenger_table.write_by_passenger(t["legs"], table, path)
+    return passenger_table.histories(spark, table, t["arrivals"])
+
+
+def clean_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One repaired row per passenger and flight, from the export and the late deliveries.
+
+    Writes it as a table, and the raw rows without a usable passenger or flight id to
+    another. Both have one place for each folder of raw tables, so a rerun replaces them.
+    """
+    raws = [read_raw(spark, table_path(tables_dir, name)) for name in (LEG_TABLE, ARRIVAL_TABLE)]
+    unusable = [
+        typed_legs(raw.withColumn("raw", F.struct(*(F.col(f"`{name}`") for name in LEG_COLUMNS))))
+        .where("passenger_id is null or flight_id is null")
+        .select("raw.*")
+        for raw in raws
+    ]
+    stored.write_quarantine(unusable[0].unionByName(unusable[1]), kept_path(spark, "unusable_legs", tables_dir))
+    path = kept_path(spark, "clean_legs", tables_dir)
+    stored.write_table(cleaning.clean_legs(all_legs(spark, tables_dir)), path)
+    return stored.read_table(spark, path)
+
+
+def arrival_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each late delivery beside the passenger's last leg of an earlier day."""
+    t = reader(spark, tables_dir)
+    return itineraries.last_earlier_legs(t["arrivals"], t["legs"])
+
+
 # Activity -----------------------------------------------------------------
 
 
@@ -193,6 +243,26 @@ def passenger_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.passenger_retention(_legs(spark, tables_dir))
 
 
+def peak_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each country, the most passengers who stayed there at one time, and since when."""
+    return itineraries.peak_visitors(clean_legs(spark, tables_dir))
+
+
+def unusual_route_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights per route and day, with those days marked that stand out from their season."""
+    return seasons.unusual_route_days(traffic.flights_table(_legs(spark, tables_dir)))
+
+
+def passengers_in_any_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many passengers flew in the 7, 30 and 90 days up to each day of 2017."""
+    path = kept_path(spark, "daily_travellers", tables_dir)
+    travellers.write_daily_travellers(_legs(spark, tables_dir), path)
+    year = F.sequence(F.lit(f"{REPORT_YEAR}-01-01").cast("date"), F.lit(f"{REPORT_YEAR}-12-31").cast("date"))
+    ranges = spark.range(1).select(F.explode(year).alias("last_day"))
+    ranges = ranges.select("last_day", F.explode(F.array(*map(F.lit, (7, 30, 90)))).alias("days"))
+    return travellers.passengers_in_ranges(spark, path, ranges)
+
+
 # Runs ---------------------------------------------------------------------
 
 
@@ -276,6 +346,16 @@ def companion_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.companion_groups(pairs)
 
 
+def central_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each passenger is among those who share more than three flights."""
+    return circles.central_passengers(flights_together(spark, tables_dir))
+
+
+def travel_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each passenger's companions also fly with each other."""
+    return circles.travel_circles(flights_together(spark, tables_dir))
+
+
 def exposure_tracing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who may have been exposed to an outbreak in fr through chains of shared flights, and when."""
     return exposure.exposed_passengers(_legs(spark, tables_dir), "fr", SHARED_ACCOUNTS)
@@ -299,6 +379,11 @@ def duplicate_passenger_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_passenger_ids(reader(spark, tables_dir)["passengers"])
 
 
+def passenger_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers who may be registered under several ids."""
+    return matches.passenger_matches(reader(spark, tables_dir)["passengers"])
+
+
 def flight_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights whose legs disagree on the day or the route."""
     return quality.flight_date_conflicts(_legs(spark, tables_dir))
