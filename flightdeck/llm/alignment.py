@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from flightdeck.llm.words import one_array, ranges, slices
 from flightdeck.session import Scratch
 
+SLICE_BYTES = 3 << 20  # text that is aligned at once; it takes about 100 times as much memory
 _CUT = "\x1f"
 _SPACE = "▁"  # how the second tokenizer writes a space
 
@@ -246,7 +247,7 @@ def aligned_documents(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     def align(batches):
         pair = TokenizerPair.shared(path_a, path_b)
-        for table in slices(batches, "text"):
+        for table in slices(batches, "text", SLICE_BYTES):
             parts, owner = _parts(one_array(table["text"]))
             coded = parts.dictionary_encode()
             found, right = pair.align(coded.dictionary)
