@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13  # hashed trigrams
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")  # letters, and signs such as ½ that are none
 # ASCII letters and the bytes of all other characters stay, the rest separates words.
 _KEPT = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter of some script."""
+    return any(sign.group().isalpha() for sign in _WORD_SIGN.finditer(text or ""))
+
+
 def _trigrams(text: str) -> np.ndarray:
     """The hash bucket of each trigram of bytes of the lower-cased text."""
     data = np.frombuffer(b"  " + text.lower().encode().translate(_KEPT) + b" ", np.uint8)
@@ -65,7 +70,7 @@ class LanguageModel:
         return pd.DataFrame(rows, columns=["lang_pred", "score", "ambiguous"])
 
     def _predict(self, text: str | None) -> tuple[str, float, bool]:
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, False
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False

@@ -68,11 +68,13 @@ def commit_batch(changes: DataFrame, folder: str, batch: int) -> bool:
     deletes wins, then the one with most tokens. A change to a known document
     replaces its count, and deleting an unknown one does nothing. Documents with
     a null id are counted one by one and can't be changed later. Batches are
-    numbered from 0 and must be committed in order.
+    numbered from 0 and must be committed in order; one that comes too early is an error.
     """
     spark = changes.sparkSession
     if path_exists(spark, f"{folder}/totals/{batch}/_SUCCESS"):
         return False
+    if batch and not path_exists(spark, f"{folder}/totals/{batch - 1}/_SUCCESS"):
+        raise ValueError(f"batch {batch} must wait for batch {batch - 1}")
     # Stored, so that counts which come from a tokenizer are made once.
     changes = Scratch(spark, "token-changes").store(changes, f"batch-{batch}")
     known = changes.where(F.col("doc_id").isNotNull())

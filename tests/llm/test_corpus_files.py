@@ -97,6 +97,18 @@ def test_token_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     assert totals(3) == {("a", "en", "v1"): (1, 1), ("b", "en", "v1"): (1, 12), ("b", "en", "v2"): (1, 7)}
 
 
+def test_batches_of_token_changes_must_come_in_order(spark, tmp_path):
+    schema = "doc_id long, source string, lang string, tokenizer string, tokens long, deleted boolean"
+    commit = lambda n, tokens: token_totals.commit_batch(
+        spark.createDataFrame([(1, "a", "en", "v", tokens, False)], schema), str(tmp_path), n
+    )
+    commit(0, 10)
+    with pytest.raises(ValueError, match="batch 2 must wait"):
+        commit(2, 30)
+    assert commit(1, 20) and commit(2, 30) and not commit(1, 20)
+    assert [tuple(r)[3:] for r in token_totals.totals(spark, str(tmp_path), 3).collect()] == [(1, 30)]
+
+
 def test_token_counts(documents, tokenizer):
     got = token_totals.count_tokens(documents((1, "a b"), (2, None)), tokenizer("byte_bpe_50k.json"), "v").collect()
     assert sorted((r.doc_id, r.source, r.tokenizer, r.tokens) for r in got) == [(1, "web", "v", 2), (2, "web", "v", 0)]

@@ -165,6 +165,16 @@ def test_languages(spark, documents):
     assert one.predict(["text", "1"]).lang_pred.tolist() == ["en", "und"]
 
 
+def test_ten_languages_and_texts_without_letters(spark):
+    letters = "abcdefghijklmnopqrstuvwxyzàéîöçñ"
+    own = {f"x{n}": letters[3 * n : 3 * n + 5] for n in range(10)}
+    rows = [(" ".join(made_up_words(n, 30, used)), lang) for lang, used in own.items() for n in range(15)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [" ".join(made_up_words(900, 20, used)) for used in own.values()]
+    assert model.predict(texts).lang_pred.tolist() == list(own)
+    assert model.predict(["½ ²", "① 12 _", "½ a"]).lang_pred.tolist()[:2] == ["und", "und"]
+
+
 def test_many_languages_have_different_codewords():
     words = language_id._codewords(60)
     assert min((a != b).sum() for a, b in combinations(words, 2)) > words.shape[1] / 5
