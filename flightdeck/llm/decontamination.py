@@ -1,17 +1,19 @@
 """Documents that repeat benchmark items, word for word or paraphrased.
 
 Only words of the benchmark matter, so each document is first reduced to its
-sequence of those. Passages of that sequence are TF-IDF vectors, and a
-randomised singular value decomposition over all of them, with the items among
-the rows, gives the latent space. Passages near an item there are candidates. A
+sequence of those, once. Passages of that sequence are TF-IDF vectors, and a
+randomised singular value decomposition over all of them gives the latent space,
+in which words that the corpus uses alike lie close together. Passages near an
+item there are candidates, even if other words carry its meaning. So are passages
+that hold enough of the item's own weight, which keeps plain copies safe. A
 passage holds little of a long item, so those are also searched by their parts.
 
 A candidate is confirmed by the longest common subsequence of its words with the
 item's. One that keeps nearly all words is a copy. One that keeps fewer is a
 paraphrase, and counts only if it also holds the answer: the item's last words.
 
-The benchmark is worked through in blocks of items, whose words and latent
-vectors are small enough for every task.
+The driver holds the words of the benchmark. Its items are searched in blocks
+that are small enough for every task.
 """
 
 from __future__ import annotations
@@ -27,14 +29,16 @@ from pyspark.sql import functions as F
 from flightdeck.session import Scratch
 
 ITEMS = 256  # of a block, long ones counted by their parts
-CORPUS_DIMENSIONS = 32  # of the latent space, besides those that the items need
+DIMENSIONS = 32  # of the latent space
 PASSAGE = 32  # benchmark words of a passage; the next one starts after half of them
-LEAST_COSINE = 0.25
+LEAST_LATENT = 0.75  # cosine in the latent space
+LEAST_COSINE = 0.25  # of the TF-IDF vectors
 LEAST_HELD = 0.25  # share of the item's weight that a passage holds
 # Words in a larger share of passages have no weight, unless an item has hardly any others.
 COMMON, LEAST_RARE = 1 / 8, 5
 COPIED, PARAPHRASED = 0.8, 0.6  # share of the item's words found in order
 ANSWER = 5  # last words of an item
+REGION = 16  # half passages whose words are compared with the items' words at once
 _SUMMED_AT_ONCE = 16
 
 HITS = "doc_id long, item_id long, cosine double, overlap double, answered boolean"
@@ -65,7 +69,7 @@ def _parts(item: list) -> list[list]:
     return [item, *(item[at : at + PASSAGE] for at in range(0, len(item), PASSAGE))]
 
 
-def _blocks(items: Iterable[tuple[int, list[bytes]]]) -> Iterator[list[tuple[int, list[bytes]]]]:
+def _blocks(items: Iterable[tuple[int, list[int]]]) -> Iterator[list[tuple[int, list[int]]]]:
     """Items in blocks that have about ``ITEMS`` parts."""
     block, parts = [], 0
     for item in items:
@@ -88,25 +92,74 @@ def _sums(vectors: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class LatentItems:
-    ids: list[int]
-    items: list[list[int]]
+class LatentSpace:
     weights: np.ndarray  # inverse document frequency of each term
     basis: np.ndarray  # term by latent dimension, weighted
-    owners: list[int]  # the item of each part
-    vectors: np.ndarray  # part by latent dimension, of length 1
-    lengths: np.ndarray  # of the parts' vectors before that
 
-    def hits(self, doc_id: int | None, terms: np.ndarray) -> list[tuple]:
-        """Confirmed items of one document, each with its best passage."""
-        halves = -(-len(terms) // (PASSAGE // 2))
+    def passages(self, terms: np.ndarray, halves: int) -> tuple[np.ndarray, np.ndarray]:
+        """Latent vectors of a document's passages, and the lengths of their TF-IDF vectors.
+
+        A word that a passage repeats adds to its length as if it were several words.
+        """
         weighty = np.flatnonzero(self.weights[terms])
-        latent = _sums(self.basis[terms[weighty]], weighty // (PASSAGE // 2), halves)
-        latent[:-1] += latent[1:]  # a passage is one half and the next
+        own = terms[weighty]
+        vectors = np.column_stack([self.basis[own], self.weights[own] ** 2])
+        sums = _passages(vectors, weighty, halves)
+        return _unit(sums[:, :-1]), np.sqrt(sums[:, -1:])
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def _passages(vectors: np.ndarray, places: np.ndarray, halves: int) -> np.ndarray:
+    """Sums of the word vectors of each passage, which is one half and the next."""
+    sums = _sums(vectors, places // (PASSAGE // 2), halves)
+    sums[:-1] += sums[1:]
+    return sums
+
+
+@dataclass(frozen=True)
+class SoughtItems:
+    ids: list[int]
+    items: list[list[int]]
+    owners: list[int]  # the item of each part
+    rows: np.ndarray  # for each term its row in ``shares`` and ``uses``, or -1
+    uses: np.ndarray  # term by item: how often the item has the term
+    shares: np.ndarray  # term by part: what the term adds to the product with the part
+    latent: np.ndarray  # part by latent dimension, of length 1
+    lengths: np.ndarray  # of the parts' TF-IDF vectors
+
+    def within_reach(self, rows: np.ndarray, halves: int) -> np.ndarray:
+        """Around which passages there are enough words of which items, in any order."""
+        sizes = np.array([len(item) for item in self.items])
+        within, half = np.zeros((halves, len(sizes)), bool), PASSAGE // 2
+        for first in range(0, halves, REGION):
+            start, end = first * half - sizes.max(), (first + REGION + 1) * half + sizes.max()
+            near = np.unique(rows[max(0, start) : end])
+            held = self.uses[near[near >= 0]].sum(axis=0, dtype=np.int32)
+            within[first : first + REGION] = held >= PARAPHRASED * sizes
+        return within
+
+    def candidates(self, space: LatentSpace, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which passages of a document may repeat which parts, and their cosines."""
+        halves = -(-len(terms) // (PASSAGE // 2))
+        within = self.within_reach(self.rows[terms], halves)
+        if not within.any():
+            return np.zeros((0, 0), bool), np.zeros((0, 0))
+        latent, lengths = space.passages(terms, halves)
+        rows = self.rows[terms]
+        places = np.flatnonzero(rows >= 0)
+        products = _passages(self.shares[rows[places]], places, halves)
+        plain = products / np.maximum(lengths, 1e-9)
+        near = latent @ self.latent.T
+        likely = (plain >= LEAST_COSINE) & (products >= LEAST_HELD * self.lengths)
+        return (likely | (near >= LEAST_LATENT)) & within[:, self.owners], np.minimum(np.maximum(plain, near), 1)
+
+    def hits(self, space: LatentSpace, doc_id: int | None, terms: np.ndarray) -> list[tuple]:
+        """Confirmed items of one document, each with its best passage."""
         near: dict[int, dict[int, float]] = {}
-        products = latent @ self.vectors.T
-        cosines = products / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        likely = (cosines >= LEAST_COSINE) & (products >= LEAST_HELD * self.lengths)
+        likely, cosines = self.candidates(space, terms)
         for at, part in np.argwhere(likely).tolist():
             passages = near.setdefault(self.owners[part], {})
             passages[at] = max(passages.get(at, 0.0), float(cosines[at, part]))
@@ -206,11 +259,14 @@ def _gram_sketch(encoded: DataFrame, weights: np.ndarray, seeds: np.ndarray) ->
     while parts > _SUMMED_AT_ONCE:
         parts = -(-parts // _SUMMED_AT_ONCE)
         sums = sums.repartition(parts).mapInArrow(add, "total binary")
-    total = sum(np.frombuffer(row.total, "<f4").astype(float) for row in sums.toLocalIterator())
+    total = np.zeros(weighted.size)
+    for row in sums.toLocalIterator():
+        total += np.frombuffer(row.total, "<f4")
     return weights[:, None] * np.reshape(total, weighted.shape)
 
 
-def _latent_items(encoded: DataFrame, ids: list[int], items: list[list[int]], terms: int) -> LatentItems:
+def _latent_space(encoded: DataFrame, items: list[list[int]], terms: int) -> LatentSpace:
+    """The main directions of all passages, by a randomised singular value decomposition."""
     counts, passages = _frequencies(encoded, terms)
     weights = np.log((passages + 1) / (counts + 1)) + 0.1
     common = counts > COMMON * passages
@@ -218,24 +274,35 @@ def _latent_items(encoded: DataFrame, ids: list[int], items: list[list[int]], te
         if np.count_nonzero(~common[item]) < LEAST_RARE:
             common[item] = False
     weights[common] = 0
+    seeds = np.random.default_rng(5).normal(size=(terms, min(DIMENSIONS, terms)))
+    span = np.linalg.qr(_gram_sketch(encoded, weights, seeds))[0]
+    small = span.T @ _gram_sketch(encoded, weights, span)
+    squares, turns = np.linalg.eigh((small + small.T) / 2)
+    kept = squares > 1e-6 * max(squares[-1], 1e-9)
+    basis = span @ turns[:, kept]  # a direction counts by its singular value in the passages
+    return LatentSpace(weights, (weights[:, None] * basis).astype(np.float32))
+
+
+def _sought(block: list[tuple[int, list[int]]], space: LatentSpace) -> SoughtItems:
+    items = [item for _, item in block]
     parts = [(owner, part) for owner, item in enumerate(items) for part in _parts(item)]
-    rows = np.zeros((len(parts), terms))
-    for row, (_, part) in zip(rows, parts):
-        np.add.at(row, part, 1)
-    rows *= weights
-    lengths = np.maximum(np.linalg.norm(rows, axis=1), 1e-9).astype(np.float32)
-    rows /= lengths[:, None]
-    seeds = np.random.default_rng(5).normal(size=(terms, CORPUS_DIMENSIONS))
-    sketch = _gram_sketch(encoded, weights, seeds)
-    # The items are rows too, heavy enough to keep their directions in a corpus of any size.
-    heavy = 10 * max(np.linalg.norm(sketch), 1) * rows.T
-    basis, values, _ = np.linalg.svd(np.hstack([heavy, sketch]), full_matrices=False)
-    basis = basis[:, values > 1e-9 * values[0]]
-    vectors = rows @ basis
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    latent = (weights[:, None] * basis).astype(np.float32)
+    used = np.unique(np.concatenate(items))
+    rows = np.full(len(space.weights), -1, np.int32)
+    rows[used] = np.arange(len(used))
+    vectors = np.zeros((len(parts), len(used)))
+    for vector, (_, part) in zip(vectors, parts):
+        np.add.at(vector, rows[part], 1)
+    uses = np.zeros((len(used), len(items)), np.int32)
+    for i, item in enumerate(items):
+        np.add.at(uses[:, i], rows[item], 1)
+    latent = _unit(vectors @ space.basis[used])
+    weights = space.weights[used]
+    vectors *= weights
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+    shares = (vectors / lengths[:, None] * weights).T.astype(np.float32)
     owners = [owner for owner, _ in parts]
-    return LatentItems(ids, items, weights, latent, owners, vectors.astype(np.float32), lengths)
+    ids = [item_id for item_id, _ in block]
+    return SoughtItems(ids, items, owners, rows, uses, np.ascontiguousarray(shares), latent, lengths.astype(np.float32))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -249,21 +316,22 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     found = spark.createDataFrame([], HITS)
     rows = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
-    split = ((row.item_id, _split(row.text)) for row in rows)
-    split = (item for item in split if item[1])
-    for block in _blocks(split):
-        known = {word: i for i, word in enumerate(sorted({w for _, words in block for w in words}))}
-        encoded = Scratch(spark, "decontamination").store(_encoded(docs, known), "terms")
-        items = [[known[word] for word in words] for _, words in block]
-        model = spark.sparkContext.broadcast(
-            _latent_items(encoded, [item_id for item_id, _ in block], items, len(known))
-        )
-        found = found.unionByName(encoded.mapInArrow(_searching(model), HITS))
+    split = [(row.item_id, words) for row in rows if (words := _split(row.text))]
+    if not split:
+        return found
+    known = {word: i for i, word in enumerate(sorted({word for _, words in split for word in words}))}
+    items = [(item_id, [known[word] for word in words]) for item_id, words in split]
+    encoded = Scratch(spark, "decontamination").store(_encoded(docs, known), "terms")
+    space = _latent_space(encoded, [item for _, item in items], len(known))
+    shared = spark.sparkContext.broadcast(space)
+    for block in _blocks(items):
+        sought = spark.sparkContext.broadcast(_sought(block, space))
+        found = found.unionByName(encoded.mapInArrow(_searching(shared, sought), HITS))
     return found
 
 
-def _searching(model):
-    """A function that searches batches of encoded documents for the items of ``model``."""
+def _searching(space, sought):
+    """A function that searches batches of encoded documents for a block of items."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_())
@@ -272,7 +340,8 @@ def _searching(model):
             hits = [
                 hit
                 for doc_id, terms in zip(batch["doc_id"].to_pylist(), batch["terms"])
-                for hit in model.value.hits(doc_id, np.frombuffer(terms.as_py(), np.int32))
+                if len(own := np.frombuffer(terms.as_py(), np.int32))
+                for hit in sought.value.hits(space.value, doc_id, own)
             ]
             if hits:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*hits), kinds)], names)

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -100,6 +101,54 @@ def test_a_paraphrase_counts_beside_a_longer_quote_without_the_answer(spark, doc
     assert [(r.doc_id, r.overlap, r.answered) for r in got if r.item_id == 1] == [(1, 0.65, True)]
 
 
+def leaks_of_synonyms(spark, documents):
+    """Twelve topics whose words come in two sets that the corpus uses together."""
+    rnd, frame = random.Random(8), made_up_words(8, 26, "bcdfgaeo")
+    topics = [(made_up_words(100 + n, 14), made_up_words(200 + n, 14)) for n in range(12)]
+    framed = lambda own: " ".join([*(w for pair in zip(frame, own) for w in pair), *frame[14:]])
+    rows = []
+    for n in range(240):
+        first, second = topics[n % 12]
+        words = [*rnd.sample(first + second, 24), *rnd.sample(frame, 12)] * 2
+        rnd.shuffle(words)
+        rows.append((n, " ".join(words)))
+    rows += [(1000 + n, framed(second)) for n, (_, second) in enumerate(topics)]
+    items = [(n, framed(first)) for n, (first, _) in enumerate(topics)]
+    items += [(50 + n, " ".join(second[::-1] * 2)) for n, (_, second) in enumerate(topics)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.leaked_items(documents(*rows), benchmark).collect()}
+
+
+def test_latent_space_finds_paraphrases_in_other_words(spark, documents, monkeypatch):
+    want = {(1000 + n, n) for n in range(12)}
+    found = leaks_of_synonyms(spark, documents)
+    assert want <= found
+    learned = decontamination._latent_space
+    without = lambda *args: replace(space := learned(*args), basis=0 * space.basis)
+    monkeypatch.setattr(decontamination, "_latent_space", without)
+    assert not want & leaks_of_synonyms(spark, documents)
+
+
+@pytest.mark.parametrize("block", [3, 256])
+def test_leaks_equal_a_comparison_of_all_documents_with_all_items(spark, documents, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "ITEMS", block)
+    rnd, items = random.Random(5), [made_up_words(30 + n, 12 + n, "bcdfgaeo") for n in range(16)]
+    filler, rows = made_up_words(6, 400), []
+    for n in range(120):
+        kept = [w for w in items[n % 16] if rnd.random() < rnd.choice([0.5, 0.8, 1])]
+        rows.append((n, " ".join(rnd.sample(filler, 30) + kept + rnd.sample(filler, 30))))
+    want = set()
+    for doc_id, text in rows:
+        for item_id, item in enumerate(items):
+            share = decontamination.common_subsequence(item, text.split()) / len(item)
+            answered = decontamination.common_subsequence(item[-5:], text.split()) == 5
+            if share >= 0.8 or share >= 0.6 and answered:
+                want.add((doc_id, item_id))
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    got = decontamination.leaked_items(documents(*rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(want) > 30
+
+
 def test_common_subsequence_equals_the_table_method():
     rnd = random.Random(2)
     for _ in range(200):
