@@ -2,8 +2,9 @@
 
 Each batch of changes becomes signed rows: an insert adds a document and its
 tokens, a delete takes away what the document had, and a revised document does
-both. The totals are the sums of those rows, so a batch costs as much as it
-changes and the corpus is not counted again.
+both. The totals are the sums of those rows, so the corpus is not counted again.
+The rows are stored in buckets by document, and a batch reads only the buckets
+of the documents that it changes.
 
 A batch is committed once its ``totals`` folder is complete. Running a committed
 batch again changes nothing, and one that stopped part way is written anew.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +24,8 @@ from flightdeck.session import Scratch, path_exists
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
-ENTRIES = f"doc_id long, {TOTALS}"
+ENTRIES = f"doc_id long, {TOTALS}, bucket int"
+BUCKETS = 32  # must stay the same for all batches of a folder
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
@@ -49,15 +51,29 @@ def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
     )
 
 
+def _bucket() -> Column:
+    """The bucket of a document. Rows without an id are never looked up and spread evenly."""
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("source", "lang", "tokens")).otherwise(F.xxhash64("doc_id"))
+    return F.pmod(spread, F.lit(BUCKETS)).cast("int")
+
+
+def _is_committed(spark: SparkSession, folder: str, batch: int) -> bool:
+    return path_exists(spark, f"{_folder(folder, 'totals', batch)}/_SUCCESS")
+
+
 def _committed(spark: SparkSession, folder: str, before: int) -> list[int]:
-    done = lambda batch: path_exists(spark, f"{folder}/totals/{batch}/_SUCCESS")
-    return [batch for batch in range(before) if done(batch)]
+    return [batch for batch in range(before) if _is_committed(spark, folder, batch)]
+
+
+def _folder(folder: str, kind: str, batch: int) -> str:
+    return f"{folder}/{kind}/batch={batch}"
 
 
 def _read(spark: SparkSession, folder: str, kind: str, batches: list[int], schema: str) -> DataFrame:
     if not batches:
         return spark.createDataFrame([], T.StructType.fromDDL(schema))
-    return spark.read.schema(schema).parquet(*(f"{folder}/{kind}/{batch}" for batch in batches))
+    folders = (_folder(folder, kind, batch) for batch in batches)
+    return spark.read.schema(schema).option("basePath", f"{folder}/{kind}").parquet(*folders)
 
 
 def commit_batch(changes: DataFrame, folder: str, batch: int) -> bool:
@@ -71,10 +87,11 @@ def commit_batch(changes: DataFrame, folder: str, batch: int) -> bool:
     numbered from 0 and must be committed in order; one that comes too early is an error.
     """
     spark = changes.sparkSession
-    if path_exists(spark, f"{folder}/totals/{batch}/_SUCCESS"):
+    if _is_committed(spark, folder, batch):
         return False
-    if batch and not path_exists(spark, f"{folder}/totals/{batch - 1}/_SUCCESS"):
+    if batch and not _is_committed(spark, folder, batch - 1):
         raise ValueError(f"batch {batch} must wait for batch {batch - 1}")
+    changes = changes.select("doc_id", *KEYS, "tokens", "deleted")
     # Stored, so that counts which come from a tokenizer are made once.
     changes = Scratch(spark, "token-changes").store(changes, f"batch-{batch}")
     known = changes.where(F.col("doc_id").isNotNull())
@@ -89,8 +106,10 @@ def commit_batch(changes: DataFrame, folder: str, batch: int) -> bool:
     entries = inserts
     earlier = _committed(spark, folder, batch)
     if earlier:
+        touched = [row.bucket for row in latest.select(_bucket().alias("bucket")).distinct().collect()]
         held = (
             _read(spark, folder, "entries", earlier, ENTRIES)
+            .where(F.col("bucket").isin(touched))
             .join(latest.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi")
             .groupBy("doc_id", *KEYS)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
@@ -100,9 +119,10 @@ def commit_batch(changes: DataFrame, folder: str, batch: int) -> bool:
             "doc_id", *KEYS, (-F.col("documents")).alias("documents"), (-F.col("tokens")).alias("tokens")
         )
         entries = inserts.unionByName(taken)
-    entries.write.mode("overwrite").parquet(f"{folder}/entries/{batch}")
+    entries = entries.withColumn("bucket", _bucket()).hint("rebalance", F.col("bucket"))
+    entries.write.mode("overwrite").partitionBy("bucket").parquet(_folder(folder, "entries", batch))
     stored = _read(spark, folder, "entries", [batch], ENTRIES)
-    _summed(stored).write.mode("overwrite").parquet(f"{folder}/totals/{batch}")
+    _summed(stored).write.mode("overwrite").parquet(_folder(folder, "totals", batch))
     return True
 
 

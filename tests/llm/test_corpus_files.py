@@ -1,4 +1,5 @@
 import gzip
+import random
 import struct
 import zlib
 from collections import defaultdict
@@ -109,6 +110,48 @@ def test_batches_of_token_changes_must_come_in_order(spark, tmp_path):
     assert [tuple(r)[3:] for r in token_totals.totals(spark, str(tmp_path), 3).collect()] == [(1, 30)]
 
 
+def test_random_batches_of_token_changes_equal_a_recount(spark, tmp_path):
+    rnd, held, folder = random.Random(4), {}, str(tmp_path)
+    schema = "doc_id long, source string, lang string, tokenizer string, tokens long, deleted boolean, bucket string"
+    for batch in range(6):
+        changes = []
+        for doc_id in rnd.sample(range(40), rnd.choice([0, 3, 25])):
+            change = (rnd.choice(["a", "b", None]), rnd.choice(["en", None]), rnd.choice(["v1", "v2"]), rnd.randrange(99))
+            deleted = rnd.random() < 0.4
+            changes.append((doc_id, *change, deleted, "x"))
+            held.pop((doc_id, change[2]), None)
+            if not deleted:
+                held[doc_id, change[2]] = change
+        token_totals.commit_batch(spark.createDataFrame(changes, schema), folder, batch)
+    want = defaultdict(lambda: (0, 0))
+    for source, lang, version, tokens in held.values():
+        documents, total = want[source, lang, version]
+        want[source, lang, version] = documents + 1, total + tokens
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in token_totals.totals(spark, folder, 6).collect()} == want
+
+
+def test_a_small_batch_reads_few_buckets(spark, tmp_path):
+    schema = "doc_id long, source string, lang string, tokenizer string, tokens long, deleted boolean"
+    many = spark.createDataFrame([(n, "a", "en", "v", 1, False) for n in range(2000)], schema)
+    token_totals.commit_batch(many, str(tmp_path), 0)
+    buckets = sorted(tmp_path.glob("entries/batch=0/bucket=*"))
+    own = spark.createDataFrame([(7, "a", "en", "v", 5, False)], schema)
+    touched = own.select(token_totals._bucket()).first()[0]
+    for bucket in buckets:  # what the batch does not touch may even be damaged
+        if bucket.name != f"bucket={touched}":
+            for file in bucket.glob("*.parquet"):
+                file.write_bytes(b"damaged for this test")
+                file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    assert len(buckets) == token_totals.BUCKETS and token_totals.commit_batch(own, str(tmp_path), 1)
+    assert [tuple(r)[3:] for r in token_totals.totals(spark, str(tmp_path), 2).collect()] == [(2000, 2004)]
+
+
+def test_token_totals_of_no_rows(spark, tmp_path):
+    schema = "doc_id long, source string, lang string, tokenizer string, tokens long, deleted boolean"
+    assert token_totals.commit_batch(spark.createDataFrame([], schema), str(tmp_path), 0)
+    assert token_totals.totals(spark, str(tmp_path), 1).collect() == []
+
+
 def test_token_counts(documents, tokenizer):
     got = token_totals.count_tokens(documents((1, "a b"), (2, None)), tokenizer("byte_bpe_50k.json"), "v").collect()
     assert sorted((r.doc_id, r.source, r.tokenizer, r.tokens) for r in got) == [(1, "web", "v", 2), (2, "web", "v", 0)]
