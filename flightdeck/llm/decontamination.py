@@ -259,6 +259,8 @@ def _gram_sketch(encoded: DataFrame, weights: np.ndarray, seeds: np.ndarray) ->
     while parts > _SUMMED_AT_ONCE:
         parts = -(-parts // _SUMMED_AT_ONCE)
         sums = sums.repartition(parts).mapInArrow(add, "total binary")
+    # Stored, so that the tasks run side by side before the sums are fetched one by one.
+    sums = Scratch(encoded.sparkSession, "decontamination").store(sums, "sums")
     total = np.zeros(weighted.size)
     for row in sums.toLocalIterator():
         total += np.frombuffer(row.total, "<f4")
