@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept. All but the last
 return the columns of the documents; the last returns their packed pieces.
+
+Repeated rows share one fate, and an empty table stays empty. Documents without
+a doc_id can't be told apart, so near-dedup and decontamination keep them.
 """
 
 from __future__ import annotations
