@@ -8,7 +8,10 @@ densification). Bands of bins are buckets: similar texts share some.
 Texts with equal shingle sets count once. In each bucket, all documents are first
 compared with two centers, so a large group of copies needs few pairs. The pairs
 are confirmed on the full shingle sets, and linked documents form components. In
-a bucket that still spans several components, all pairs across them are compared.
+a bucket that still spans several components, each document outside the largest one
+is then compared with all documents of other components. The likeliest pair of such
+a document and a component is confirmed first, which mostly joins them. The other
+pairs are confirmed only where the two ends are still apart, so no link is lost.
 """
 
 from __future__ import annotations
@@ -134,45 +137,69 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _labelled(rows: DataFrame, components: DataFrame, doc: str, label: str) -> DataFrame:
+    """Add the component of the document in column ``doc``; one without links is its own."""
+    known = components.select(F.col("vertex").alias(doc), F.col("component").alias(label))
+    return rows.join(known.hint("merge"), doc, "left").withColumn(label, F.coalesce(label, doc))
+
+
 def _across(members: DataFrame, components: DataFrame, sketches: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """All pairs of a bucket that lie in different components and may be similar enough.
+    """Pairs of a bucket that lie in different components and may be similar enough.
 
-    Each shingle that only one of two texts has changes one bit of parity at most, so
-    pairs that differ in too many bits are left out without a loss.
+    One end of such a pair is outside the bucket's largest component, so only those
+    documents look for partners. ``likeliest`` marks the best partner that one of them
+    has in each other component of a block. Each shingle that only one of two texts has
+    changes one bit of parity at most, so pairs that differ in too many bits are left
+    out without a loss.
     """
-    components = components.withColumnRenamed("vertex", "doc_id").hint("merge")
-    members = members.select("band", "size", "doc_id").join(components, "doc_id", "left")
-    members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    members = scratch.store(members, "members")
-    several = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    several = scratch.store(several.where("low < high").select("band"), "several")
-    blocks = F.ceil(F.col("size") / BLOCK)
+    members = scratch.store(
+        _labelled(members.select("band", "size", "doc_id"), components, "doc_id", "component"), "members"
+    )
+    shares = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("held"))
+    largest = shares.groupBy("band").agg(
+        F.count(F.lit(1)).alias("several"), F.max(F.struct("held", "component")).alias("largest")
+    )
+    largest = scratch.store(largest.where("several > 1").select("band", "largest.*"), "several")
+    largest = largest.withColumnRenamed("component", "main")
+    spread = lambda count: F.pmod(F.xxhash64("doc_id"), F.ceil(count / BLOCK))
+    others = lambda count: F.sequence(F.lit(0).cast("long"), F.ceil(count / BLOCK) - 1)
+    outsiders = F.col("size") - F.col("held")
+    asks = F.transform(others(F.col("size")), lambda n: F.struct(F.col("asking").alias("first"), n.alias("second")))
+    answers = F.transform(others(outsiders), lambda n: F.struct(n.alias("first"), F.col("asked").alias("second")))
     sides = (
-        members.join(several.hint("merge"), "band", "left_semi")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        members.join(largest.hint("merge"), "band")
+        .withColumn("asking", F.when(F.col("component") != F.col("main"), spread(outsiders)))
+        .withColumn("asked", spread(F.col("size")))
+        .withColumn("place", F.explode(F.when(F.col("asking").isNull(), answers).otherwise(F.array_union(asks, answers))))
+        .select("band", "doc_id", "component", F.coalesce("asking", F.lit(-1)).alias("asking"), "asked", "place.*")
         .join(sketches.select("doc_id", "n_shingles", "parity").hint("merge"), "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .withColumn("first", F.least("block", "other"))
-        .withColumn("second", F.greatest("block", "other"))
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, sizes, labels, block, first, second = (
-            group[name].to_numpy() for name in ("doc_id", "n_shingles", "component", "block", "first", "second")
+        ids, sizes, labels, asking, asked, first, second = (
+            group[name].to_numpy()
+            for name in ("doc_id", "n_shingles", "component", "asking", "asked", "first", "second")
         )
         parity = np.frombuffer(b"".join(group["parity"].to_pylist()), np.uint64).reshape(len(ids), -1)
-        right = np.flatnonzero(block == second[0])
-        found: tuple[list, list] = ([], [])
-        for i in np.flatnonzero(block == first[0]):
-            apart = right[labels[right] != labels[i]]
+        right = np.flatnonzero(asked == second[0])
+        found: tuple[list, list, list] = ([], [], [])
+        for i in np.flatnonzero(asking == first[0]):
+            # Of two documents that both ask, the one with the smaller id does.
+            apart = right[(labels[right] != labels[i]) & ((asking[right] < 0) | (ids[right] > ids[i]))]
             total = sizes[apart] + sizes[i]
             bits = np.bitwise_count(parity[apart] ^ parity[i]).sum(axis=1, dtype=np.int64)
-            near = apart[bits * (100 + percent) <= total * (100 - percent)]
-            found[0].extend(np.minimum(ids[near], ids[i]).tolist())
-            found[1].extend(np.maximum(ids[near], ids[i]).tolist())
-        return pa.table([pa.array(column, pa.int64()) for column in found], ["a", "b"])
+            near = np.flatnonzero(bits * (100 + percent) <= total * (100 - percent))
+            near = near[np.argsort(bits[near] / total[near], kind="stable")]
+            likeliest = np.zeros(len(near), bool)
+            likeliest[np.unique(labels[apart[near]], return_index=True)[1]] = True
+            found[0].extend(np.minimum(ids[apart[near]], ids[i]).tolist())
+            found[1].extend(np.maximum(ids[apart[near]], ids[i]).tolist())
+            found[2].extend(likeliest.tolist())
+        kinds = (pa.int64(), pa.int64(), pa.bool_())
+        return pa.table([pa.array(column, kind) for column, kind in zip(found, kinds)], ["a", "b", "likeliest"])
 
-    return sides.groupBy("band", "first", "second").applyInArrow(compare, "a long, b long").distinct()
+    pairs = sides.groupBy("band", "first", "second").applyInArrow(compare, "a long, b long, likeliest boolean")
+    return pairs.groupBy("a", "b").agg(F.max("likeliest").alias("likeliest"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -206,12 +233,19 @@ def _components(distinct: DataFrame, docs: DataFrame, scratch: Scratch, words: i
     pairs = scratch.store(_candidates(members, percent), "pairs")
     links = _links(pairs, texts, words, percent)
     components = scratch.store(connected_components(links, "a", "b"), "components")
-    pairs = scratch.store(_across(members, components, distinct, scratch, percent), "pairs-across")
-    links = scratch.store(_links(pairs, texts, words, percent), "links-across")
-    if links.isEmpty():
-        return components
-    known = components.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
-    return scratch.store(connected_components(links.unionByName(known), "a", "b"), "components-across")
+    across = scratch.store(_across(members, components, distinct, scratch, percent), "pairs-across")
+    for turn, likeliest in enumerate((True, False)):
+        pairs = across.where(F.col("likeliest") == likeliest).select("a", "b")
+        if not likeliest:
+            pairs = _labelled(_labelled(pairs, components, "a", "of_a"), components, "b", "of_b")
+            pairs = scratch.store(pairs.where("of_a != of_b").select("a", "b"), "pairs-left")
+        if pairs.isEmpty():
+            continue
+        links = scratch.store(_links(pairs, texts, words, percent), f"links-{turn}")
+        if not links.isEmpty():
+            known = components.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
+            components = scratch.store(connected_components(links.unionByName(known), "a", "b"), f"components-{turn}")
+    return components
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -51,6 +51,26 @@ def test_edited_copies_of_one_original_are_one_group(documents, monkeypatch, blo
     assert {r.component_id for r in got} == {0} and len(got) == 800
 
 
+def test_documents_outside_the_largest_group_find_each_other(documents, monkeypatch):
+    """Pages of one template: some link to the large group, some only to one another, some to none."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    rnd, template = random.Random(5), made_up_words(5, 120)
+    rows, sets = [], {}
+    for n in range(160):
+        changed = set(rnd.sample(range(120), 2 if n < 80 else rnd.randint(4, 9)))
+        words = [f"{w}{n}" if i in changed else w for i, w in enumerate(template)]
+        rows.append((n * 7 % 160, " ".join(words)))
+        sets[n * 7 % 160] = set(zip(words, words[1:]))
+    group = {i: i for i in sets}
+    for a, b in combinations(sorted(sets), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    assert len(set(group.values())) > 5
+    got = near_dedup.near_duplicates(documents(*rows), words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == group
+
+
 def test_near_duplicates_of_odd_rows(documents):
     same = "a b c d e f g"
     got = near_dedup.near_duplicates(documents((None, same), (4, same), (4, same), (2, same))).collect()
