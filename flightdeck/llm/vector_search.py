@@ -9,9 +9,14 @@ Long vectors have large products but lie far away. For the cells, each half of a
 entry therefore has one more coordinate, which makes all of them equally long, and
 a query has a 0 there: the nearest are then those with the largest products.
 
+How far a query goes is measured on each table: exact neighbours of some sampled
+vectors tell what share of the index must be visited to find nearly all of them.
+
 Cells are put on shelves of bounded size, and a cell that is larger than a shelf
-is split by the hash of the id. A task compares the entries of one shelf with a
-block of the queries that visit it.
+is split by the hash of the id. Queries are put in blocks in the same way, by the
+cell that they start from, so those of a block visit much the same shelves. A task
+compares the entries of one shelf with one block, and a shelf goes only to the
+blocks that visit it.
 """
 
 from __future__ import annotations
@@ -31,8 +36,9 @@ CENTROIDS = 64  # for each half
 SAMPLE = 20_000  # vectors that the codebooks are learned from; all are indexed
 SHELF = 8192  # entries of a task
 QUERY_BLOCK = 1024  # queries of a task, about
-# A query visits cells until they hold this many entries and this share of the index.
-LEAST_VISITED, SHARE_VISITED = 2000, 0.45
+# The share of the index that a query visits finds this part of the neighbours of so many sampled vectors.
+RECALL, MEASURED = 0.96, 500
+LEAST_VISITED = 2000  # entries that every query is compared with, since so few cost next to nothing
 
 
 def _codebook(points: np.ndarray, size: int) -> np.ndarray:
@@ -72,13 +78,33 @@ class MultiIndex:
         first, second = _nearest(left, self.left), _nearest(right, self.right)
         return first * len(self.right) + second
 
-    def visit(self, query: np.ndarray, sizes: np.ndarray, enough: float) -> list[int]:
-        """The nearest cells that together hold at least ``enough`` entries."""
+    def distances(self, query: np.ndarray) -> list[np.ndarray]:
+        """How far the centroids of each half are from a query, up to a constant."""
         half = self.left.shape[1] - 1
-        near = [
+        return [
             (centers**2).sum(axis=1) / 2 - centers[:, :-1] @ part
             for centers, part in ((self.left, query[:half]), (self.right, query[half:]))
         ]
+
+    def share_to_visit(self, points: np.ndarray, k: int) -> float:
+        """The share of the index that holds nearly all of the ``k`` nearest among ``points``."""
+        cells = self.cells(points)
+        sizes = np.bincount(cells, minlength=len(self.left) * len(self.right))
+        shares = [np.zeros(1)]
+        for own, query in enumerate(points[:MEASURED]):
+            left, right = self.distances(query)
+            order = np.argsort((left[:, None] + right).ravel(), kind="stable")
+            reached = np.empty(len(order))
+            reached[order] = np.cumsum(sizes[order]) / len(points)
+            products = points @ query
+            products[own] = -np.inf
+            nearest = np.argsort(-products, kind="stable")[: min(k, len(points) - 1)]
+            shares.append(reached[cells[nearest]])
+        return float(np.quantile(np.concatenate(shares), RECALL, method="higher"))
+
+    def visit(self, query: np.ndarray, sizes: np.ndarray, enough: float) -> list[int]:
+        """The nearest cells that together hold at least ``enough`` entries."""
+        near = self.distances(query)
         orders = [np.argsort(distance, kind="stable").tolist() for distance in near]
         first, second = (distance[order].tolist() for distance, order in zip(near, orders))
         visited, held, heap = [], 0, [(first[0] + second[0], 0, 0)]
@@ -95,12 +121,12 @@ class MultiIndex:
         return visited
 
 
-def _shelves(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A shelf for each cell, and the number of parts that its entries are split into."""
-    parts = np.maximum(-(-sizes // SHELF), 1)
+def _shelves(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """A shelf of ``most`` rows for each cell, and the number of parts that its rows are split into."""
+    parts = np.maximum(-(-sizes // most), 1)
     shelves, held, shelf = np.zeros(len(sizes), np.int64), 0, 0
     for cell, size in enumerate(sizes):
-        if held and (held + size > SHELF or parts[cell] > 1):
+        if held and (held + size > most or parts[cell] > 1):
             shelf, held = shelf + 1, 0
         shelves[cell] = shelf
         held += size
@@ -154,15 +180,30 @@ def nearest_vectors(entries: DataFrame, queries: DataFrame, k: int = 20) -> Data
         return pd.Series(index.cells(_vectors(vectors)))
 
     indexed = scratch.store(entries.withColumn("cell", cell_of("embedding")), "entries")
-    sizes = np.zeros(len(index.left) * len(index.right), np.int64)
-    for cell, count in indexed.groupBy("cell").count().collect():  # a row for each cell at most
-        sizes[cell] = count
-    shelves, parts = _shelves(sizes)
-    enough = max(LEAST_VISITED, SHARE_VISITED * sizes.sum(), k + 1)
 
-    @F.pandas_udf("shelf long, parts long")
-    def shelf_of(cells: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"shelf": shelves[cells], "parts": parts[cells]})
+    def cell_sizes(rows: DataFrame) -> np.ndarray:
+        sizes = np.zeros(len(index.left) * len(index.right), np.int64)
+        for cell, count in rows.groupBy("cell").count().collect():  # a row for each cell at most
+            sizes[cell] = count
+        return sizes
+
+    def placed(rows: DataFrame, shelves: np.ndarray, parts: np.ndarray, shelf: str, part: str) -> DataFrame:
+        """Add the shelf of each row's cell, and the row's part of it."""
+
+        @F.pandas_udf("shelf long, parts long")
+        def shelf_of(cells: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame({"shelf": shelves[cells], "parts": parts[cells]})
+
+        return (
+            rows.withColumn("place", shelf_of("cell"))
+            .withColumn(shelf, F.col("place.shelf"))
+            .withColumn(part, F.pmod(F.xxhash64("vec_id"), F.col("place.parts")))
+            .drop("place")
+        )
+
+    sizes = cell_sizes(indexed)
+    shelves, parts = _shelves(sizes, SHELF)
+    enough = max(LEAST_VISITED, index.share_to_visit(points, k) * sizes.sum(), k + 1)
 
     @F.pandas_udf("array<struct<shelf: long, parts: long, cells: array<long>>>")
     def visits(vectors: pd.Series) -> pd.Series:
@@ -177,18 +218,17 @@ def nearest_vectors(entries: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
     queries = usable_vectors(queries.select(F.col("vec_id").cast("long"), "embedding"), "embedding")
     queries = queries.where(F.size("embedding") == points.shape[1])
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    asking = scratch.store(queries.withColumn("cell", cell_of("embedding")), "queries")
     visiting = (
-        queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        placed(asking, *_shelves(cell_sizes(asking), QUERY_BLOCK), "block", "block_part")
         .withColumn("visit", F.explode(visits("embedding")))
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("visit.parts") - 1)))
-        .select("vec_id", "embedding", "visit.shelf", "part", "block", "visit.cells")
+        .select("vec_id", "embedding", "visit.shelf", "part", "block", "block_part", "visit.cells")
     )
-    shelved = (
-        indexed.withColumn("place", shelf_of("cell"))
-        .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("place.parts")))
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-        .select("vec_id", "embedding", "cell", "place.shelf", "part", "block")
+    visiting = scratch.store(visiting, "visiting")
+    keys = ["shelf", "part", "block", "block_part"]
+    shelved = placed(indexed, shelves, parts, "shelf", "part").join(
+        scratch.store(visiting.select(*keys).distinct(), "visited").hint("merge"), ["shelf", "part"]
     )
 
     def compare(held: pa.Table, asking: pa.Table) -> pa.Table:
@@ -196,7 +236,6 @@ def nearest_vectors(entries: DataFrame, queries: DataFrame, k: int = 20) -> Data
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(found, kinds)], ["query_id", "vec_id", "score"])
 
-    keys = ["shelf", "part", "block"]
     best = shelved.groupBy(*keys).cogroup(visiting.groupBy(*keys)).applyInArrow(compare, result)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

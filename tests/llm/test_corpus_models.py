@@ -264,6 +264,27 @@ def test_quality_scores_held_out_documents(spark, documents):
     assert [r[0] for r in odd.select(quality.quality_score(nothing)).collect()] == [0.5] * 3
 
 
+def test_grouped_vectors_need_few_visits(spark, monkeypatch):
+    random_ = np.random.default_rng(6)
+    centers = random_.normal(size=(40, 16))
+    data = (centers[random_.integers(0, 40, 6000)] + random_.normal(size=(6000, 16)) / 5).astype(np.float32)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    shares, measure = [], vector_search.MultiIndex.share_to_visit
+    monkeypatch.setattr(vector_search, "LEAST_VISITED", 0)
+    monkeypatch.setattr(vector_search, "SHELF", 256)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 32)
+    monkeypatch.setattr(
+        vector_search.MultiIndex, "share_to_visit", lambda *args: shares.append(measure(*args)) or shares[-1]
+    )
+    table = vectors(spark, [(i, v.tolist(), "x") for i, v in enumerate(data)])
+    got = vector_search.nearest_vectors(table, table.where("vec_id % 20 = 0"), 20).collect()
+    products = data[::20].astype(float) @ data.T.astype(float)
+    products[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    exact = {(q * 20, int(i)) for q in range(300) for i in np.argsort(-products[q])[:20]}
+    assert len(got) == 300 * 20 and shares[0] < 0.2
+    assert len(exact & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(exact)
+
+
 def test_isotonic_merges_neighbours_out_of_order():
     got = quality.isotonic(np.array([0.1, 0.5, 0.3, 0.9, 0.8]), np.array([1, 1, 3, 1, 1]))
     assert got.tolist() == pytest.approx([0.1, 0.35, 0.35, 0.85, 0.85])
