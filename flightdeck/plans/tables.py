@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.session import shuffle_parallelism
+from flightdeck.session import Scratch, shuffle_parallelism
 from flightdeck.sources.tables import LEG_COLUMNS
 
 
@@ -53,7 +56,6 @@ def leg_union(*tables: DataFrame) -> DataFrame:
     return out
 
 
-
 def write_history(legs: DataFrame, path: str) -> None:
     """Write typed legs as a history table that :func:`merge_arrivals` can bring up to date."""
     history = legs.select(
@@ -71,17 +73,21 @@ def merge_arrivals(arrivals: DataFrame, path: str) -> DataFrame:
     deliveries add one row with their first ``received_at``. Rows are only
     appended, so a second run with the same deliveries, or one after a run that
     stopped part way, adds just what is still missing.
+
+    The deliveries are collapsed first and select the stored rows that equal them,
+    so few deliveries are sent to the history and the history stays in place.
     """
     spark = arrivals.sparkSession
     keys = list(LEG_COLUMNS.values())
-    held = read_table(spark, path).select(*keys, "received_at", F.lit(True).alias("held"))
-    missing = (
-        arrivals.select(*keys, "received_at", F.lit(False).alias("held"))
-        .unionByName(held)
-        .groupBy(*keys)
-        .agg(F.min("received_at").alias("received_at"), F.max("held").alias("held"))
-        .where("not held")
-        .select(*keys, "received_at", F.lit(True).alias("added"))
-    )
+    scratch = Scratch(spark, "merge-arrivals")
+    delivered = arrivals.groupBy(*keys).agg(F.min("received_at").alias("received_at"))
+    delivered = scratch.store(delivered, "delivered")
+
+    def equal(a: DataFrame, b: DataFrame) -> Column:
+        return reduce(and_, (a[key].eqNullSafe(b[key]) for key in keys))
+
+    history = read_table(spark, path).select(*keys)
+    held = scratch.store(history.join(delivered, equal(history, delivered), "left_semi").distinct(), "held")
+    missing = delivered.join(held, equal(delivered, held), "left_anti").withColumn("added", F.lit(True))
     missing.write.mode("append").parquet(path)
     return read_table(spark, path)
