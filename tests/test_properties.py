@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -168,6 +169,17 @@ def test_pair_packing_round_trip_and_order(spark):
     assert [(r.a, r.b) for r in sorted(back, key=lambda r: r.k)] == sorted(pairs)
 
 
+def outermost_shuffle(df):
+    """The columns by which the last shuffle of a plan deals its rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"#\d+", "", re.search(r"hashpartitioning\((.*?), \d+\)", plan)[1])
+
+
+def test_pairs_are_counted_where_they_are_made(spark):
+    df = spark.createDataFrame(random_legs(7), LEGS_SCHEMA)
+    assert outermost_shuffle(companions.co_travel_graph(df)) == "passenger_id"
+
+
 @pytest.mark.parametrize("block_size", [2, 512])
 def test_companions_of_frequent_flyers_equal_brute_force(spark, block_size):
     rows = random_legs(9, n=600, people=30, flights=15)
