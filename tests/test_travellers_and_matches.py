@@ -67,6 +67,12 @@ def test_matches_equal_a_comparison_of_all(spark, seed):
     assert sorted(rows(got)) == sorted(want)
 
 
+def test_matches_broadcast_no_table_of_names(spark):
+    people = spark.createDataFrame([(1, "Ada", "Berg"), (2, "Ada", "Burg")], PASSENGERS_SCHEMA)
+    for df in (matches.passenger_matches(people), matches.near_names(matches.full_names(people))):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_histories_read_only_what_they_need(spark, tmp_path, monkeypatch):
     data = legs(spark, *(f"{n}+{n}+0 {n} uk fr 2019-01-01" for n in range(1, 200)), "- 1 uk fr 2019-01-01")
     for _ in range(2):  # a rerun replaces the table
