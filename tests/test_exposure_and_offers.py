@@ -78,6 +78,12 @@ def test_every_country_is_scored(spark):
     assert got == [(2, 1, "zz", round(30 * round(1 / 2**0.5, 6), 6))]
 
 
+def test_scores_are_not_shuffled(spark):
+    df = legs(spark, "1+2 1 uk fr 2017-01-01", "2 2 fr de 2017-01-02")
+    plan = offers.destination_offers(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the visits, by passenger
+
+
 def test_merge_adds_only_missing_legs_once(spark, tmp_path):
     path = str(tmp_path / "history")
     tables.write_history(legs(spark, "1+1 1 no dk 2019-01-01", "2 - no - -"), path)
