@@ -180,6 +180,11 @@ def test_pairs_are_counted_where_they_are_made(spark):
     assert outermost_shuffle(companions.co_travel_graph(df)) == "passenger_id"
 
 
+def test_pairs_of_a_month_are_counted_where_they_are_made(spark):
+    df = spark.createDataFrame(random_legs(7), LEGS_SCHEMA)
+    assert outermost_shuffle(companions.flights_together_per_month(df, 1, 2017)) == "month, passenger_id"
+
+
 @pytest.mark.parametrize("block_size", [2, 512])
 def test_companions_of_frequent_flyers_equal_brute_force(spark, block_size):
     rows = random_legs(9, n=600, people=30, flights=15)
