@@ -5,7 +5,9 @@ flight id; repeated legs count once and legs with a null passenger or flight
 id are ignored. Pairs are unordered and reported with the smaller id first.
 
 Pairs outnumber legs by far, so they are never shuffled as rows. Each passenger of
-a flight is joined with its manifest, one row, and is sent the list of those after them. All lists of a passenger meet in one task, which counts the pairs.
+a flight is joined with its manifest, one row, and is sent the list of those after them.
+All lists of a passenger meet in one task, which sorts them into one and so finds those
+met often enough.
 Passengers are ordered by their number of flights: an account that is on nearly
 every flight comes last and is counted with the others, not in a task of its own.
 A very large manifest is hashed into ``ceil(seats / block_size)`` blocks, with one
@@ -76,9 +78,10 @@ def _block_counts(
     )
 
 
-def _place_in_blocks(seat_rows: DataFrame, counts: DataFrame, event: Sequence[str]) -> DataFrame:
-    """Add ``blocks`` (per event) and ``block`` (per seat, a hash of the passenger) to the seats."""
-    return seat_rows.join(counts, list(event)).withColumn(
+def _place_in_blocks(seat_rows: DataFrame, counts: DataFrame | None, event: Sequence[str]) -> DataFrame:
+    """Add ``blocks`` (per event, 1 without ``counts``) and ``block`` (per seat, a hash of the passenger) to the seats."""
+    placed = seat_rows.withColumn("blocks", F.lit(1)) if counts is None else seat_rows.join(counts, list(event))
+    return placed.withColumn(
         "block", F.pmod(F.xxhash64("passenger_id"), F.col("blocks")).cast("int")
     )
 
@@ -117,29 +120,49 @@ def meetings(
     )
 
 
-def _members(
-    seat_rows: DataFrame, group: Sequence[str], more_than: int, with_day: bool, block_size: int
-) -> DataFrame:
-    """The seats by flight and two of its blocks: group..., flight_id, ``lo``, ``hi`` and ``member``.
+def _members(seat_rows: DataFrame, group: Sequence[str], more_than: int, counts: DataFrame | None) -> DataFrame:
+    """The seats by flight and two of its blocks: group..., flight_id, ``lo``, ``hi``, ``block`` and ``member``.
 
-    ``lo`` and ``hi`` are equal for one block with itself. Members sort by their number
-    of flights. With ``with_day`` each has the ``flight_day``, the smallest seat_day of the
-    flight. Passengers on at most ``more_than`` flights are left out, as they cannot share
-    more with anyone.
+    A member is the number of flights and the passenger in one bigint, which sorts by both. ``lo`` and ``hi`` are equal for one block with itself. Without ``counts`` (see
+    :func:`_block_counts`) every flight is one block. Passengers on at most ``more_than``
+    flights are left out, as they cannot share more with anyone.
     """
-    event, carry = [*group, "flight_id"], ["flight_day"] if with_day else []
-    counts = _block_counts(seat_rows, event, block_size, *[F.min("seat_day").alias(name) for name in carry])
+    event = [*group, "flight_id"]
     flights = seat_rows.groupBy(*group, "passenger_id").agg(F.count(F.lit(1)).cast("int").alias("flights"))
     placed = seat_rows.join(flights.where(F.col("flights") > more_than), [*group, "passenger_id"])
     placed = _place_in_blocks(placed, counts, event).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    return placed.select(
-        *event,
-        F.least("block", "other").alias("lo"),
-        F.greatest("block", "other").alias("hi"),
-        F.struct("flights", "passenger_id", "block", *carry).alias("member"),
+    lo, hi = F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi")
+    member = pack_pair(F.col("flights"), F.col("passenger_id")).alias("member")
+    carry = [name for name in placed.columns if name == "flight_day"]
+    return placed.select(*event, lo, hi, "block", member, *carry)
+
+
+def _companies(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each of the ``members``, the list ``others`` of those after them on the flight.
+
+    Members come in the order of their number of flights. Of two blocks of a large flight,
+    the others are only those in the other block.
+    """
+
+    def passenger(member: Column) -> Column:
+        # No id is null here. Where Spark knows that, it sorts and slices plain integers.
+        return F.coalesce(unpack_pair(member)[1], F.lit(0))
+
+    in_lower = F.when((F.col("lo") < F.col("hi")) & (F.col("block") == F.col("lo")), F.col("member"))
+    manifests = members.groupBy(*keys).agg(
+        F.transform(F.sort_array(F.collect_list("member")), passenger).alias("ids"),
+        F.transform(F.collect_list(in_lower), passenger).alias("lower"),
+    )
+    after = F.slice("ids", F.array_position("ids", F.col("passenger_id")).cast("int") + 1, F.size("ids"))
+    others = (
+        F.when(F.col("lo") == F.col("hi"), after)
+        .when(F.col("block") == F.col("lo"), F.array_except(after, "lower"))
+        .otherwise(F.array_intersect(after, "lower"))
     )
+    joined = members.join(manifests, keys).withColumn("passenger_id", passenger(F.col("member")))
+    return joined.withColumn("others", others)
 
 
 def shared_flights(
@@ -161,33 +184,38 @@ def shared_flights(
     among its legs in the group.
     """
     group = group or {}
-    names, spark = list(group), legs.sparkSession
-    scratch = Scratch(spark, "shared-flights")
-    seat_rows = scratch.store(seats(legs, group, with_day=with_days), "seats")
-    keys = [*names, "flight_id", "lo", "hi"]
-    members = scratch.store(_members(seat_rows, names, more_than if prune else 0, with_days, block_size), "members")
-    scratch.remove("seats")
+    names, least = list(group), shuffle_parallelism(legs.sparkSession)
+    carry = ["flight_day"] if with_days else []
+    seat_rows = Scratch(legs.sparkSession, "shared-flights").store(seats(legs, group, with_day=with_days), "seats")
+    n = F.col("seats")
+    flights = seat_rows.groupBy(*names, "flight_id").agg(F.count(F.lit(1)).alias("seats"))
+    largest, pairs = flights.agg(F.max(n), F.sum(n * (n - 1) / 2)).first()
+    pairs, counts = pairs or 0, None
+    if with_days or (largest or 0) > block_size:
+        day = [F.min("seat_day").alias(name) for name in carry]
+        counts = _block_counts(seat_rows, [*names, "flight_id"], block_size, *day)
 
-    size = F.col("size")
-    sizes = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
-    pairs = sizes.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
-    least = shuffle_parallelism(spark)
+    keys = [*names, "flight_id", "lo", "hi"]
+    members = _members(seat_rows, names, more_than if prune else 0, counts)
     members = members.repartition(max(least, int(pairs / PAIRS_SENT)), *keys)
-    manifests = members.groupBy(*keys).agg(F.sort_array(F.collect_list("member")).alias("members"))
-    after = F.slice("members", F.array_position("members", F.col("member")).cast("int") + 1, F.size("members"))
-    # In two blocks of a large flight, only those in the other block.
-    across = F.filter(after, lambda other: other["block"] != F.col("member.block"))
-    others = F.when(F.col("lo") == F.col("hi"), after).otherwise(across)["passenger_id"]
-    day = [F.col("member.flight_day").alias("flight_day")] if with_days else []
-    companies = members.join(manifests, keys).select(*names, *day, "member.passenger_id", others.alias("others"))
+    companies = _companies(members, keys).select(*names, *carry, "passenger_id", "others")
     # All flights of a passenger meet in one task, so the pairs are counted where they are made.
     companies = companies.repartition(max(least, int(pairs / PAIRS_COUNTED)), *names, "passenger_id")
-    aggs = [F.count(F.lit(1)).alias("flights_together")]
+    together = F.count(F.lit(1))
     if with_days:
+        met = companies.withColumn("other", F.explode("others"))
+        aggs = [together.alias("flights_together")]
         aggs += [F.min("flight_day").alias("first_date"), F.max("flight_day").alias("last_date")]
+    else:
+        # Once sorted, someone met more than ``more_than`` times stands again that many places on,
+        # so the many pairs below the threshold go before anything is grouped.
+        lists = F.sort_array(F.flatten(F.collect_list("others"))).alias("met")
+        met = companies.groupBy(*names, "passenger_id").agg(lists)
+        met = met.select("*", F.posexplode("met").alias("place", "other"))
+        met = met.where(F.get("met", F.col("place") + more_than) == F.col("other"))
+        aggs = [(together + more_than).alias("flights_together")]
     return (
-        companies.withColumn("other", F.explode("others"))
-        .groupBy(*names, "passenger_id", "other")
+        met.groupBy(*names, "passenger_id", "other")
         .agg(*aggs)
         .where(F.col("flights_together") > more_than)
         .select(
