@@ -27,22 +27,31 @@ def _first_known(legs: DataFrame, flights: int) -> DataFrame:
     return legs.withColumn("place", F.row_number().over(in_day)).where(F.col("place") <= flights).drop("place")
 
 
+def _full_spans(legs: DataFrame, flights: int, days: int) -> DataFrame:
+    """The spans of ``days`` days with ``flights`` different flights: passenger_id, ``start`` and the flights ``near``.
+
+    Only spans that start with a flight are looked at: any other holds no more than the next of those.
+    """
+    day = F.unix_date("flight_date")
+    span = Window.partitionBy("passenger_id").orderBy(day).rangeBetween(0, days - 1)
+    near = F.collect_list(F.struct("flight_id", "known_at")).over(span).alias("near")
+    spans = _first_known(legs, flights).select("passenger_id", F.col("flight_date").alias("start"), near)
+    return spans.where(F.size("near") >= flights).where(F.size(F.array_distinct("near.flight_id")) >= flights)
+
+
 def busy_since(legs: DataFrame, flights: int = 10, days: int = 30) -> DataFrame:
     """Passengers who are busy, and since when that is known.
 
     ``legs`` has the columns passenger_id, flight_id, flight_date and known_at.
     """
-    legs = _first_known(legs, flights)
-    enough = legs.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= flights)
-    starts = F.explode(F.sequence(F.date_sub("flight_date", days - 1), "flight_date")).alias("start")
     known = (
-        legs.join(enough, "passenger_id", "left_semi")
-        .select("passenger_id", "flight_id", "known_at", starts)
+        _full_spans(legs, flights, days)
+        .select("passenger_id", "start", F.inline("near"))
         .groupBy("passenger_id", "start", "flight_id")
         .agg(F.min("known_at").alias("known_at"))
     )
     last = F.get(F.array_sort(F.collect_list("known_at")), F.lit(flights - 1)).alias("known_at")
-    full = known.groupBy("passenger_id", "start").agg(last).where("known_at is not null")
+    full = known.groupBy("passenger_id", "start").agg(last)
     return full.groupBy("passenger_id").agg(F.min("known_at").alias("known_at"))
 
 
@@ -66,7 +75,7 @@ def alert_busy_passengers(
     at = lambda name: f"{state_dir}/{name}"
     if not path_exists(spark, at("past/_SUCCESS")):
         legs = history.select("passenger_id", "flight_id", "flight_date", F.lit(BEFORE).cast("timestamp_ntz").alias("known_at"))
-        busy_since(legs, flights, days).select("passenger_id").write.mode("overwrite").parquet(at("busy"))
+        _full_spans(legs, flights, days).select("passenger_id").distinct().write.mode("overwrite").parquet(at("busy"))
         quiet = legs.join(spark.read.parquet(at("busy")), "passenger_id", "left_anti")
         past = _first_known(quiet, flights).repartition("passenger_id").sortWithinPartitions("passenger_id")
         past.write.mode("overwrite").parquet(at("past"))

@@ -3,6 +3,7 @@
 import pytest
 
 from flightdeck import jobs
+from flightdeck.streaming import alerts
 
 PLAN_JOBS = [
     "flights_per_month",
@@ -73,3 +74,16 @@ def test_pair_join_is_keyed_by_flight_and_blocks(spark, small_dir):
     joins = re.findall(r"(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
     keyed = [[k.split("#")[0].strip() for k in keys.split(",")] for keys in joins]
     assert ["flight_id", "lo", "hi"] in keyed
+
+
+def test_rare_pairs_go_before_pairs_are_grouped(spark, small_dir):
+    plan = plan_text(jobs.flights_together(spark, small_dir))
+    assert any("Filter" in line and "place" in line and "+ 3" in line for line in plan.splitlines())
+
+
+def test_busy_spans_do_not_repeat_each_leg_for_every_day(spark, small_dir):
+    legs = jobs.ingest_legs(spark, small_dir).selectExpr(
+        "passenger_id", "flight_id", "flight_date", "timestamp_ntz'2017-01-01' as known_at"
+    )
+    plan = plan_text(alerts.busy_since(legs))
+    assert "sequence" not in plan and "RangeFrame" in plan
