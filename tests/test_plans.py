@@ -87,3 +87,7 @@ def test_busy_spans_do_not_repeat_each_leg_for_every_day(spark, small_dir):
     )
     plan = plan_text(alerts.busy_since(legs))
     assert "sequence" not in plan and "RangeFrame" in plan
+
+
+def test_longest_run_shuffles_legs_once_and_days_once(spark, small_dir):
+    assert plan_text(jobs.longest_run(spark, small_dir)).count("Exchange hashpartitioning") == 2
