@@ -91,3 +91,7 @@ def test_busy_spans_do_not_repeat_each_leg_for_every_day(spark, small_dir):
 
 def test_longest_run_shuffles_legs_once_and_days_once(spark, small_dir):
     assert plan_text(jobs.longest_run(spark, small_dir)).count("Exchange hashpartitioning") == 2
+
+
+def test_co_travellers_are_counted_without_a_table_of_pairs(spark, small_dir):
+    assert "passenger1_id" not in plan_text(jobs.co_traveller_counts(spark, small_dir))

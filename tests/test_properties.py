@@ -201,3 +201,17 @@ def test_companions_of_frequent_flyers_equal_brute_force(spark, block_size):
     got = companions.frequent_flyer_companions(df, 1, k=5, block_size=block_size).collect()
     assert set(map(tuple, got)) == want
 
+
+
+@pytest.mark.parametrize("block_size", [2, 512])
+def test_co_traveller_counts_equal_brute_force(spark, block_size):
+    rnd = random.Random(8)
+    legs = [(rnd.randrange(30), rnd.randrange(40)) for _ in range(150)] + [(99, 99)]
+    on_flight = {f: {p for p, g in legs if g == f} for _, f in legs}
+    want = {}
+    for p in {p for p, _ in legs}:
+        flights = {f for q, f in legs if q == p}
+        want[p] = (len(set().union(*(on_flight[f] for f in flights)) - {p}), len(flights))
+    df = spark.createDataFrame(legs, "passenger_id int, flight_id int")
+    got = companions.co_traveller_counts(df, block_size=block_size).collect()
+    assert {r.passenger_id: (r.co_travellers, r.flights) for r in got} == want
