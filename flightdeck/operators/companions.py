@@ -12,11 +12,15 @@ Passengers are ordered by their number of flights: an account that is on nearly
 every flight comes last and is counted with the others, not in a task of its own.
 A very large manifest is hashed into ``ceil(seats / block_size)`` blocks, with one
 row for every two of them, so no row holds more than about two blocks.
+
+The lists take far more room than the legs. Of a large table they are therefore made for
+one share of the passengers after the other, and only the pairs counted in a share stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +32,9 @@ DEFAULT_BLOCK_SIZE = 512
 # Pairs that one task sends as lists, and pairs that one task counts in memory.
 PAIRS_SENT = 32_000_000
 PAIRS_COUNTED = 3_000_000
+# Pairs that all tasks together send before they are counted: so many, or so many for each seat.
+PAIRS_AT_ONCE = 200_000_000
+PAIRS_PER_SEAT = 5
 
 PAIR_COLUMNS = ("passenger1_id", "passenger2_id", "flights_together")
 
@@ -139,57 +146,100 @@ def _members(seat_rows: DataFrame, group: Sequence[str], more_than: int, counts:
     return placed.select(*event, lo, hi, "block", member, *carry)
 
 
-def _companies(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def passenger_of(member: Column) -> Column:
+    """The passenger of a member, which :func:`pack_pair` made of a number to sort by and the id."""
+    # No id is null here. Where Spark knows that, it sorts and slices plain integers.
+    return F.coalesce(unpack_pair(member)[1], F.lit(0))
+
+
+def _manifests(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: ``ids`` in the order of the members, and ``lower``, those in the lower of two blocks."""
+    in_lower = F.when((F.col("lo") < F.col("hi")) & (F.col("block") == F.col("lo")), F.col("member"))
+    return members.groupBy(*keys).agg(
+        F.transform(F.sort_array(F.collect_list("member")), passenger_of).alias("ids"),
+        F.transform(F.collect_list(in_lower), passenger_of).alias("lower"),
+    )
+
+
+def _companies(members: DataFrame, manifests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each of the ``members``, the list ``others`` of those after them on the flight.
 
     Members come in the order of their number of flights. Of two blocks of a large flight,
     the others are only those in the other block.
     """
-
-    def passenger(member: Column) -> Column:
-        # No id is null here. Where Spark knows that, it sorts and slices plain integers.
-        return F.coalesce(unpack_pair(member)[1], F.lit(0))
-
-    in_lower = F.when((F.col("lo") < F.col("hi")) & (F.col("block") == F.col("lo")), F.col("member"))
-    manifests = members.groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list("member")), passenger).alias("ids"),
-        F.transform(F.collect_list(in_lower), passenger).alias("lower"),
-    )
     after = F.slice("ids", F.array_position("ids", F.col("passenger_id")).cast("int") + 1, F.size("ids"))
     others = (
         F.when(F.col("lo") == F.col("hi"), after)
         .when(F.col("block") == F.col("lo"), F.array_except(after, "lower"))
         .otherwise(F.array_intersect(after, "lower"))
     )
-    joined = members.join(manifests, keys).withColumn("passenger_id", passenger(F.col("member")))
+    joined = members.join(manifests, keys).withColumn("passenger_id", passenger_of(F.col("member")))
     return joined.withColumn("others", others)
 
 
 def _company_lists(
-    legs: DataFrame, group: dict[str, Column], more_than: int, with_days: bool, block_size: int
-) -> DataFrame:
+    legs: DataFrame,
+    group: dict[str, Column],
+    more_than: int,
+    with_days: bool,
+    block_size: int,
+    pairs_at_once: int | None = None,
+) -> list[DataFrame]:
     """For each passenger and flight (per group) the list ``others`` of those who come after them.
 
     Every two passengers of a flight meet in one list. Passengers on at most ``more_than``
-    flights are left out. With ``with_days`` there is a ``flight_day``.
+    flights are left out. With ``with_days`` there is a ``flight_day``. There is one table for
+    each share of the passengers, a single one unless there are more than ``pairs_at_once`` pairs.
     """
     names, least = list(group), shuffle_parallelism(legs.sparkSession)
     carry = ["flight_day"] if with_days else []
-    seat_rows = Scratch(legs.sparkSession, "shared-flights").store(seats(legs, group, with_day=with_days), "seats")
+    scratch = Scratch(legs.sparkSession, "shared-flights")
+    seat_rows = scratch.store(seats(legs, group, with_day=with_days), "seats")
     n = F.col("seats")
     flights = seat_rows.groupBy(*names, "flight_id").agg(F.count(F.lit(1)).alias("seats"))
-    largest, pairs = flights.agg(F.max(n), F.sum(n * (n - 1) / 2)).first()
+    flights = scratch.store(flights, "flights")
+    largest, pairs, total = flights.agg(F.max(n), F.sum(n * (n - 1) / 2), F.sum(n)).first()
     pairs, counts = pairs or 0, None
     if with_days or (largest or 0) > block_size:
         day = [F.min("seat_day").alias(name) for name in carry]
         counts = _block_counts(seat_rows, [*names, "flight_id"], block_size, *day)
+    shares = 1 if pairs_at_once is None else ceil(pairs / max(pairs_at_once, PAIRS_PER_SEAT * (total or 0), 1)) or 1
 
     keys = [*names, "flight_id", "lo", "hi"]
     members = _members(seat_rows, names, more_than, counts)
     members = members.repartition(max(least, int(pairs / PAIRS_SENT)), *keys)
-    companies = _companies(members, keys).select(*names, *carry, "passenger_id", "others")
+    if shares > 1:
+        members = scratch.store(members, "members")
+        scratch.remove("seats")
+        manifests = scratch.store(_manifests(members, keys), "manifests")
+    else:
+        manifests = _manifests(members, keys)
+    share = F.pmod(F.xxhash64("member"), F.lit(shares))
     # All flights of a passenger meet in one task, so the pairs are counted where they are made.
-    return companies.repartition(max(least, int(pairs / PAIRS_COUNTED)), *names, "passenger_id")
+    return [
+        _companies(members if shares == 1 else members.where(share == i), manifests, keys)
+        .select(*names, *carry, "passenger_id", "others")
+        .repartition(max(least, int(pairs / shares / PAIRS_COUNTED)), *names, "passenger_id")
+        for i in range(shares)
+    ]
+
+
+def _counted(companies: DataFrame, names: Sequence[str], more_than: int, with_days: bool) -> DataFrame:
+    """Columns group..., passenger_id, other and flights_together (with days: first_date, last_date), above ``more_than``."""
+    together = F.count(F.lit(1))
+    if with_days:
+        met = companies.withColumn("other", F.explode("others"))
+        aggs = [together.alias("flights_together")]
+        aggs += [F.min("flight_day").alias("first_date"), F.max("flight_day").alias("last_date")]
+    else:
+        # Once sorted, someone met more than ``more_than`` times stands again that many places on,
+        # so the many pairs below the threshold go before anything is grouped.
+        lists = F.sort_array(F.flatten(F.collect_list("others"))).alias("met")
+        met = companies.groupBy(*names, "passenger_id").agg(lists)
+        met = met.select("*", F.posexplode("met").alias("place", "other"))
+        met = met.where(F.get("met", F.col("place") + more_than) == F.col("other"))
+        aggs = [(together + more_than).alias("flights_together")]
+    return met.groupBy(*names, "passenger_id", "other").agg(*aggs).where(F.col("flights_together") > more_than)
 
 
 def shared_flights(
@@ -199,12 +249,16 @@ def shared_flights(
     with_days: bool = False,
     prune: bool = True,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    pairs_at_once: int = PAIRS_AT_ONCE,
 ) -> DataFrame:
     """Count distinct shared flights per unordered pair (per group), keeping counts above ``more_than``.
 
     ``prune`` first drops passengers with too few flights to reach the
     threshold, which changes no count above it.
 
+    Where more than ``pairs_at_once`` pairs meet on flights, the pairs above the threshold are
+    stored share by share. Without a threshold all pairs are wanted and are not stored here.
+
     Columns: group..., passenger1_id, passenger2_id, flights_together and,
     with ``with_days``, first_date and last_date: the smallest and largest
     flight day of the shared flights, a flight's day being the smallest date
@@ -212,31 +266,22 @@ def shared_flights(
     """
     group = group or {}
     names = list(group)
-    companies = _company_lists(legs, group, more_than if prune else 0, with_days, block_size)
-    together = F.count(F.lit(1))
-    if with_days:
-        met = companies.withColumn("other", F.explode("others"))
-        aggs = [together.alias("flights_together")]
-        aggs += [F.min("flight_day").alias("first_date"), F.max("flight_day").alias("last_date")]
-    else:
-        # Once sorted, someone met more than ``more_than`` times stands again that many places on,
-        # so the many pairs below the threshold go before anything is grouped.
-        lists = F.sort_array(F.flatten(F.collect_list("others"))).alias("met")
-        met = companies.groupBy(*names, "passenger_id").agg(lists)
-        met = met.select("*", F.posexplode("met").alias("place", "other"))
-        met = met.where(F.get("met", F.col("place") + more_than) == F.col("other"))
-        aggs = [(together + more_than).alias("flights_together")]
-    return (
-        met.groupBy(*names, "passenger_id", "other")
-        .agg(*aggs)
-        .where(F.col("flights_together") > more_than)
-        .select(
-            *names,
-            F.least("passenger_id", "other").alias("passenger1_id"),
-            F.greatest("passenger_id", "other").alias("passenger2_id"),
-            "flights_together",
-            *(["first_date", "last_date"] if with_days else []),
-        )
+    lists = _company_lists(
+        legs, group, more_than if prune else 0, with_days, block_size, pairs_at_once if more_than > 0 else None
+    )
+    shares = [_counted(companies, names, more_than, with_days) for companies in lists]
+    pairs = shares[0]
+    if len(shares) > 1:
+        scratch = Scratch(legs.sparkSession, "pairs")
+        for share in shares:
+            # Sorted ids take half the room.
+            pairs = scratch.store(share.sortWithinPartitions(*names, "passenger_id", "other"), "pairs", mode="append")
+    return pairs.select(
+        *names,
+        F.least("passenger_id", "other").alias("passenger1_id"),
+        F.greatest("passenger_id", "other").alias("passenger2_id"),
+        "flights_together",
+        *(["first_date", "last_date"] if with_days else []),
     )
 
 
@@ -337,7 +382,7 @@ def co_traveller_counts(legs: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -
 
     Columns: passenger_id, co_travellers (0 for those always alone), flights.
     """
-    companies = _company_lists(legs, {}, 0, False, block_size)
+    [companies] = _company_lists(legs, {}, 0, False, block_size)
     met = F.array_distinct(F.flatten(F.collect_list("others"))).alias("met")
     lists = companies.groupBy("passenger_id").agg(met)
     # Each one met counts the passenger once, who stands at the end and counts all of them.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +62,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have each write inside delete its shuffle files when it ends.
+
+    Otherwise they stay until Spark's driver collects its garbage, so a job of many
+    steps holds those of all its steps.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Scratch:
     """Intermediate tables of one job, written once to the shared folder.
 
@@ -71,10 +89,11 @@ class Scratch:
         self._spark = spark
         self.path = scratch_path(spark, name)
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` under ``name`` and read it back."""
+    def store(self, df: DataFrame, name: str, mode: str = "error") -> DataFrame:
+        """Write ``df`` under ``name`` and read it back. With the mode ``append``, earlier rows stay."""
         path = f"{self.path}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        with shuffles_removed(self._spark):
+            df.write.mode(mode).option("compression", "zstd").parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def remove(self, name: str) -> None:

@@ -1,13 +1,16 @@
 """Operators against brute-force Python versions on random small tables with odd rows."""
 
 import itertools
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightdeck.operators import companions, groups, runs
+from flightdeck.session import Scratch
 from flightdeck.sources.tables import LEGS_SCHEMA
 
 import datetime as dt
@@ -215,3 +218,31 @@ def test_co_traveller_counts_equal_brute_force(spark, block_size):
     df = spark.createDataFrame(legs, "passenger_id int, flight_id int")
     got = companions.co_traveller_counts(df, block_size=block_size).collect()
     assert {r.passenger_id: (r.co_travellers, r.flights) for r in got} == want
+
+
+@pytest.mark.parametrize("block_size", [3, 512])
+@pytest.mark.parametrize("more_than", [1, 3])
+def test_pairs_counted_in_shares_equal_brute_force(spark, block_size, more_than):
+    rows = random_legs(10, n=600, people=30, flights=15)
+    df = spark.createDataFrame(rows, LEGS_SCHEMA)
+    pairs = companions.flights_together(df, more_than, block_size=block_size, pairs_at_once=1)
+    assert len(set(map(os.path.dirname, pairs.inputFiles()))) == 1  # stored, not made when they are read
+    assert {(r.passenger1_id, r.passenger2_id): r.flights_together for r in pairs.collect()} == brute_pairs(rows, more_than)
+
+
+def test_range_pairs_counted_in_shares_are_the_same(spark):
+    df = spark.createDataFrame(random_legs(11, n=600, people=30, flights=15), LEGS_SCHEMA)
+    whole = companions.flights_together_in_range(df, 1, "2017-01-01", "2017-12-31")
+    shares = companions.flights_together_in_range(df, 1, "2017-01-01", "2017-12-31", pairs_at_once=1)
+    assert whole.count() and sorted(whole.collect()) == sorted(shares.collect())
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in str(disk.getAllFiles().mkString("\n")).splitlines() if "/shuffle_" in name}
+
+    before = shuffle_files()
+    Scratch(spark, "test").store(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert shuffle_files() <= before
