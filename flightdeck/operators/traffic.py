@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightdeck.session import Scratch, shuffle_parallelism
+
+LEGS_PER_TASK = 1_000_000
+
 
 def flights_table(legs: DataFrame) -> DataFrame:
     """One row per non-null flight id.
@@ -41,35 +47,44 @@ def passenger_routes(legs: DataFrame) -> DataFrame:
     )
 
 
+def _levels(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Each row once for every level: a number whose bits tell which of ``names`` are kept, the others being null."""
+    rows = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))))
+    kept = {name: F.when(F.col("level").bitwiseAND(F.lit(2**i)) > 0, F.col(name)) for i, name in enumerate(names)}
+    return rows.withColumns(kept)
+
+
 def traffic_report(legs: DataFrame) -> DataFrame:
     """Traffic at every combination of month, origin and destination.
 
     ``level`` names the columns of a row's group, or is ``all``; the other
-    columns are null. Repeated legs collapse before the groups are multiplied.
+    columns are null. All rows of a passenger meet in one task, which removes repeats at
+    every level, so only counts leave it. The same holds for flights.
     """
     names = ["month", "origin", "destination"]
-    collapsed = (
-        legs.withColumn("month", F.month("flight_date"))
-        .groupBy(*names, "flight_id", "passenger_id")
-        .agg(F.count("flight_id").alias("legs"))
-    )
-    level = F.concat_ws("+", *(F.when(F.grouping(name) == 0, F.lit(name)) for name in names))
-    return (
-        collapsed.cube(*names)
-        .agg(
-            level.alias("level"),
-            F.sum("legs").alias("num_flights"),
-            F.count_distinct("flight_id").alias("distinct_flights"),
-            F.count_distinct("passenger_id").alias("passengers"),
-        )
-        .select(
-            F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"),
-            *names,
-            "num_flights",
-            "distinct_flights",
-            "passengers",
-        )
-    )
+    groups = ["level", *names]
+    legs = legs.withColumn("month", F.month("flight_date"))
+    flights = legs.groupBy(*names, "flight_id").agg(F.count("flight_id").alias("legs"))
+    flights = Scratch(legs.sparkSession, "traffic").store(flights, "flights")
+    total = flights.agg(F.sum("legs")).first()[0] or 0
+    parts = max(shuffle_parallelism(legs.sparkSession), total // LEGS_PER_TASK)
+
+    def distinct(rows: DataFrame, key: str) -> DataFrame:
+        seen = rows.where(F.col(key).isNotNull()).select(*names, key).distinct().repartition(parts, key)
+        return _levels(seen, names).distinct().groupBy(*groups).agg(F.count(F.lit(1)).alias("seen"))
+
+    num_flights = _levels(flights.groupBy(*names).agg(F.sum("legs").alias("legs")), names)
+    none = F.lit(0).cast("long")
+    counts = [
+        num_flights.select(*groups, F.col("legs").alias("num_flights"), none.alias("distinct_flights"), none.alias("passengers")),
+        distinct(flights, "flight_id").select(*groups, none, "seen", none),
+        distinct(legs, "passenger_id").select(*groups, none, none, "seen"),
+    ]
+    figures = ["num_flights", "distinct_flights", "passengers"]
+    report = reduce(DataFrame.union, counts).groupBy(*groups).agg(*(F.sum(name).alias(name) for name in figures))
+    kept = [F.when(F.col("level").bitwiseAND(F.lit(2**i)) > 0, F.lit(name)) for i, name in enumerate(names)]
+    level = F.when(F.col("level") == 0, "all").otherwise(F.concat_ws("+", *kept))
+    return report.select(level.alias("level"), *names, *figures)
 
 
 def passenger_retention(legs: DataFrame) -> DataFrame:

@@ -43,6 +43,14 @@ def test_traffic_report(flown):
     assert got["origin+destination", None, "fr", None] == (1, 1, 1)
 
 
+def test_traffic_report_repeats_no_leg_for_each_level_before_the_shuffle(flown):
+    plan = traffic.traffic_report(flown)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Generate explode") == 3
+    # Below the step that repeats rows, those of a passenger or flight are already together.
+    for key in ("flight_id", "passenger_id"):
+        assert f"Exchange hashpartitioning({key}#" in plan
+
+
 def test_passenger_retention(flown):
     assert sorted(rows(traffic.passenger_retention(flown))) == [
         (DAY("2017-01-01"), 0, 2, 2, 1.0), (DAY("2017-01-01"), 1, 1, 2, 0.5),
