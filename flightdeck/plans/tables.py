@@ -8,21 +8,20 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.session import Scratch, shuffle_parallelism, shuffles_removed
+from flightdeck.session import Scratch, shuffles_removed
 from flightdeck.sources.tables import LEG_COLUMNS
 
 
 def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing any previous content.
 
-    With ``sort_by`` the rows are hash-partitioned on those columns to the
-    session's shuffle parallelism and sorted within each file, so row groups
-    cover narrow key ranges and Parquet min/max statistics skip them on
-    filters. Hashing needs no sampling pass; rows with equal values share a file.
+    With ``sort_by`` the rows are hash-partitioned on those columns and sorted
+    within each file, so row groups cover narrow key ranges and Parquet min/max
+    statistics skip them on filters. Hashing needs no sampling pass. Adaptive execution
+    splits large partitions, so a larger table has more files, not more rows to sort in a task.
     """
     if sort_by:
-        parts = shuffle_parallelism(df.sparkSession)
-        df = df.repartition(parts, *sort_by).sortWithinPartitions(*sort_by)
+        df = df.hint("rebalance", *map(F.col, sort_by)).sortWithinPartitions(*sort_by)
     with shuffles_removed(df.sparkSession):
         df.write.mode("overwrite").parquet(path)
 

@@ -16,6 +16,18 @@ def test_typed_table_replaced_on_rerun(spark, tmp_path):
     assert sorted(again.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_larger_tables_are_sorted_by_more_tasks(spark, tmp_path):
+    df = spark.range(200_000).selectExpr("cast(id as int) passenger_id", "hash(id) flight_id")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        tables.write_table(df, str(tmp_path / "sorted"), sort_by=("flight_id",))
+    finally:
+        spark.conf.unset(size)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list((tmp_path / "sorted").glob("*.parquet"))) > parts
+
+
 def test_rejects_quarantined_and_all_rows_typed(spark, tmp_path):
     # Made-up dirty rows for the test.
     raw = spark.createDataFrame(
