@@ -16,9 +16,10 @@ FEW = 1000  # passengers that a filter names one by one
 def write_by_passenger(legs: DataFrame, table: str, path: str, buckets: int = 64) -> DataFrame:
     """Write ``legs`` as the catalog table ``table`` with its files under ``path``, replacing both.
 
-    Choose ``buckets`` so that one of them takes a task about a minute to read.
+    Choose ``buckets`` so that one of them takes a task about a minute to read. A bucket
+    too large for one task to sort, such as that of a shared account, is written by several.
     """
-    placed = legs.repartition(buckets, "passenger_id")
+    placed = legs.hint("rebalance", buckets, F.col("passenger_id"))
     writer = placed.write.bucketBy(buckets, "passenger_id").sortBy("passenger_id")
     writer.mode("overwrite").option("path", path).format("parquet").saveAsTable(table)
     return legs.sparkSession.table(table)
@@ -31,4 +32,5 @@ def histories(spark: SparkSession, table: str, passengers: DataFrame) -> DataFra
     few = asked.limit(FEW + 1).collect()
     if len(few) <= FEW:
         return stored.where(F.col("passenger_id").isin([row.passenger_id for row in few]))
-    return stored.join(asked, "passenger_id", "left_semi").select(stored.columns)
+    # Only the ids are held in memory; the stored legs pass by unsorted.
+    return stored.join(asked.hint("shuffle_hash"), "passenger_id", "left_semi").select(stored.columns)

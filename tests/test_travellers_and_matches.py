@@ -97,8 +97,22 @@ def test_histories_read_only_what_they_need(spark, tmp_path, monkeypatch):
         with_all = passenger_table.histories(spark, "legs_by_passenger_test", everyone)
         plan = with_all._jdf.queryExecution().executedPlan().toString()
         # Only the ids move, once to drop repeated ones and once to the buckets at most.
-        stored_side = plan.split("FileScan")[0].rsplit("SortMergeJoin", 1)[1]
+        stored_side = plan.split("FileScan")[0].rsplit("ShuffledHashJoin", 1)[1]
         assert "Exchange" not in stored_side and with_all.count() == 199 * 3
     finally:
         spark.conf.unset(threshold)
     spark.sql("drop table legs_by_passenger_test")
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    # One passenger holds half of all legs.
+    data = spark.range(200_000).selectExpr("if(id % 2 = 0, 1, cast(id as int)) passenger_id", "hash(id) flight_id")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        stored = passenger_table.write_by_passenger(data.repartition(20), "large_bucket_test", str(tmp_path / "legs"), buckets=4)
+        files = stored.where("passenger_id = 1").select(F.input_file_name()).distinct().count()
+        assert stored.count() == 200_000 and files > 1
+    finally:
+        spark.conf.unset(size)
+        spark.sql("drop table if exists large_bucket_test")
